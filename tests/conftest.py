@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -78,6 +79,8 @@ def _norm(v):
         v = v.replace(tzinfo=None)
     if isinstance(v, bool):
         return int(v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
         if isinstance(v, bool):
