@@ -58,3 +58,26 @@ def run_folder(spark: SparkSession, job: str) -> str:
     Each run writes below its own folder, so a rerun never overwrites an earlier result.
     """
     return f"{checkpoint_root(spark)}/studyflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on whatever file system Spark resolves it to."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def committed_folders(spark: SparkSession, base: str) -> list[str]:
+    """Sub-folders of ``base`` whose write committed (they hold ``_SUCCESS``), sorted by name.
+
+    Only folder names are listed on the driver, never data."""
+    fs, hpath = _fs(spark, base)
+    if not fs.exists(hpath):
+        return []
+    names = sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory())
+    return [n for n in names if path_exists(spark, f"{n}/_SUCCESS")]

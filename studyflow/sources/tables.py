@@ -15,17 +15,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to every table below one folder: ``Tables(spark, root).studies``."""
+    """Lazy access to every table below one folder: ``Tables(spark, root).studies``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``overrides`` replaces some tables by given DataFrames, such as the next catalog a
+    previous step wrote."""
+
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in ("spark", "root", "overrides"):
+            raise AttributeError(name)
+        if name in self.overrides:
+            return self.overrides[name]
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
 
+    def with_catalog(self, catalog: "Catalog") -> "Tables":
+        frames = {f.name: getattr(catalog, f.name) for f in fields(catalog)}
+        return Tables(self.spark, self.root, {**self.overrides, **frames})
+
 
 @dataclass
 class Catalog:
