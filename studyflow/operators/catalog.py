@@ -20,6 +20,7 @@ from studyflow.operators.fingerprints import fingerprints
 from studyflow.operators.ids import assign_ids
 from studyflow.sources.blobs import blob_state, good_contents
 from studyflow.sources.listing import rejected_rows, study_rows
+from studyflow.session import checkpoint_root
 from studyflow.sources.tables import Catalog
 
 STUDY = ["org_name", "study_name"]
@@ -151,7 +152,11 @@ def sync(raw: DataFrame, blobs: DataFrame, catalog: Catalog, study_access: DataF
 
     # Versions: one per listed study whose fingerprint it never had.
     next_known = known_studies(next_orgs, next_studies, lowest_org=True).select("study_id", *STUDY)
-    fp = listed_fingerprints(rows).select(*STUDY, F.col("fingerprint").alias("aggregate_hash"))
+    # The fingerprint pass is the costliest step; it is computed once and its lineage cut,
+    # since the versions, manifests and summary all depend on it.
+    checkpoint_root(spark)
+    fp = (listed_fingerprints(rows).select(*STUDY, F.col("fingerprint").alias("aggregate_hash"))
+          .checkpoint(eager=True))
     fresh_versions = (fp.join(next_known, STUDY)
                       .join(catalog.study_versions.select("study_id", "aggregate_hash"),
                             ["study_id", "aggregate_hash"], "left_anti"))
@@ -178,7 +183,7 @@ def sync(raw: DataFrame, blobs: DataFrame, catalog: Catalog, study_access: DataF
                    [F.col("study_id"), F.col("content_hash")]).select("id", "study_id", "content_hash"))
 
     newest = (next_versions.groupBy("study_id").agg(F.max_by("aggregate_hash", "id").alias("newest_hash")))
-    flagged = fresh_versions.select("study_id", F.lit(True).alias("new_version"))
+    flagged = version_ids.select("study_id", F.lit(True).alias("new_version"))
     summary = (known_studies(next_orgs, next_studies, lowest_org=True)
                .join(flagged, "study_id", "left").join(newest, "study_id", "left")
                .select(*STUDY, "available", F.coalesce("new_version", F.lit(False)).alias("new_version"),

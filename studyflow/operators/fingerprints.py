@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from studyflow.functions.hashing import fingerprint_entry
 from studyflow.functions.paths import is_access_file
+from studyflow.session import ship_package
 
 
 def _stream_hashes(keys: list[str]):
@@ -77,6 +78,7 @@ def fingerprints(files: DataFrame, keys: list[str]) -> DataFrame:
     """
     entry = F.when(~is_access_file("file_path"), fingerprint_entry("file_path", "content_hash"))
     entries = files.select(*keys, entry.alias("_entry")).distinct()
+    ship_package(files.sparkSession)
     ordered = entries.repartition(*keys).sortWithinPartitions(*keys, "_entry")
     key_fields = [f for f in entries.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("fingerprint", T.StringType()),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from studyflow.operators.fingerprints import fingerprints
+from studyflow.session import ship_package
 from studyflow.sources.listing import FILE_KEYS, newest, study_rows
 
 STUDY = ["org_name", "study_name"]
@@ -188,6 +189,7 @@ def case_conflicting_paths(raw: DataFrame) -> DataFrame:
 
     ASCII paths fold in the JVM (NFC leaves them unchanged); only paths holding other
     characters go through the Arrow-batched Python normaliser."""
+    ship_package(raw.sparkSession)
     paths = raw.select("snapshot_id", "remote_path").distinct()
     ascii_only = F.col("remote_path").rlike(r"^[\x00-\x7f]*$")
     plain = paths.filter(ascii_only).select(

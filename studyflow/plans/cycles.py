@@ -99,8 +99,7 @@ def publish_cycle(spark: SparkSession, root: str, out: str | None = None, time_a
     versions.write.parquet(f"{out}/import/study_versions.parquet")
     runs.write.parquet(f"{out}/import/import_runs.parquet")
     next_runs = spark.read.parquet(f"{out}/import/import_runs.parquet")
-    (import_log_blocks(next_runs).select("study_version_id", "log").repartition("study_version_id")
-     .write.partitionBy("study_version_id").text(f"{out}/import/logs"))
+    import_log_blocks(next_runs).write.parquet(f"{out}/import/logs.parquet")
     failed = next_runs.filter(~F.col("success")).join(attempts.select("study_version_id"), "study_version_id",
                                                      "left_semi")
     removed = lifecycle.retractions(failed, synced.version_files, t.blobs, t.cancer_study).filter("in_portal")

@@ -89,8 +89,9 @@ def import_logs(spark: SparkSession, root: str, out: str | None = None,
     """One cumulative import log per version; each log is also written as its own file."""
     logs = reports.import_log_blocks(Tables(spark, root).import_runs, command)
     out = out or run_folder(spark, "import-logs")
-    (logs.repartition("study_version_id").select("study_version_id", "log")
-     .write.mode("errorifexists").partitionBy("study_version_id").text(out))
+    logs.write.mode("errorifexists").parquet(f"{out}/logs.parquet")
+    logs = spark.read.parquet(f"{out}/logs.parquet")
+    reports.write_log_files(logs, f"{out}/files").write.mode("errorifexists").parquet(f"{out}/written")
     return logs
 
 

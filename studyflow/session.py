@@ -81,3 +81,40 @@ def committed_folders(spark: SparkSession, base: str) -> list[str]:
         return []
     names = sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory())
     return [n for n in names if path_exists(spark, f"{n}/_SUCCESS")]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Operators with a pandas step pickle functions by module reference. When workers
+    cannot import the package from their own path (a cluster without it installed),
+    the package is zipped into the shared folder and added with ``addPyFile``.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
+    data = buffer.getvalue()
+    target = f"{checkpoint_root(spark)}/studyflow-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+    if not path_exists(spark, target):
+        fs, hpath = _fs(spark, target)
+        stream = fs.create(hpath, True)
+        stream.write(bytearray(data))
+        stream.close()
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

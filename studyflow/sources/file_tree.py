@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from studyflow.functions.hashing import BLOCK_SIZE
+from studyflow.session import ship_package
 
 ENTRIES = T.StructType([T.StructField("path", T.StringType()), T.StructField("size", T.LongType()),
                         T.StructField("is_dir", T.BooleanType())])
@@ -87,6 +88,7 @@ def scan_file_tree(spark: SparkSession, root: str, block_size: int = BLOCK_SIZE,
     the root), ``size_bytes`` and ``content_hash``; empty and hidden files included."""
     from pyarrow import fs as pafs
 
+    ship_package(spark)
     filesystem, base = _filesystem(root)
     top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
     parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
