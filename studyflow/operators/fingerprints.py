@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from studyflow.session import ship_package
 
 def _stream_hashes(keys: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, hasher, files = None, None, 0
+        current, hasher, files, last = None, None, 0, None
         out_keys: list[tuple] = []
         out_hash: list[str] = []
         out_files: list[int] = []
@@ -37,21 +38,32 @@ def _stream_hashes(keys: list[str]):
                 out_files.append(files)
 
         for pdf in batches:
-            if pdf.empty:
+            n = len(pdf)
+            if n == 0:
                 continue
-            key_frame = pdf[keys]
-            starts = key_frame.ne(key_frame.shift()).any(axis=1).to_numpy()
-            bounds = list(starts.nonzero()[0]) + [len(pdf)]
-            entries = pdf["_entry"]
+            cols = [pdf[k].to_numpy() for k in keys]
+            entries = pdf["_entry"].to_numpy(dtype=object)
+            starts = np.zeros(n, dtype=bool)
+            starts[0] = True
+            for arr in cols:
+                starts[1:] |= arr[1:] != arr[:-1]
+            # Rows arrive sorted by key and entry, so repeated entries are adjacent.
+            repeat = np.zeros(n, dtype=bool)
+            repeat[1:] = ~starts[1:] & (entries[1:] == entries[:-1])
+            keep = ~repeat & pd.notna(entries)
+            bounds = np.flatnonzero(starts).tolist() + [n]
             for a, b in zip(bounds[:-1], bounds[1:]):
-                key = tuple(key_frame.iloc[a])
+                key = tuple(arr[a].item() if hasattr(arr[a], "item") else arr[a] for arr in cols)
                 if key != current:
                     flush()
-                    current, hasher, files = key, hashlib.sha256(), 0
-                chunk = entries.iloc[a:b].dropna()
-                if len(chunk):
-                    hasher.update("".join(chunk.tolist()).encode("utf-8"))
-                    files += len(chunk)
+                    current, hasher, files, last = key, hashlib.sha256(), 0, None
+                segment = entries[a:b][keep[a:b]]
+                if len(segment) and segment[0] == last:
+                    segment = segment[1:]
+                if len(segment):
+                    hasher.update("".join(segment.tolist()).encode("utf-8"))
+                    files += len(segment)
+                    last = segment[-1]
             if len(out_keys) >= 4096:
                 yield _frame(keys, out_keys, out_hash, out_files)
                 out_keys, out_hash, out_files = [], [], []
@@ -74,11 +86,13 @@ def fingerprints(files: DataFrame, keys: list[str]) -> DataFrame:
 
     Files named exactly ``access.txt`` are not versioned; a group holding only those
     still gets a row, with the hash of zero bytes. A path listed with two hashes
-    contributes both. The hash is fixed-width, so an entry string determines its pair.
+    contributes both. The hash is fixed-width, so an entry string determines its pair, and
+    repeated pairs are skipped as they stream past.
     """
     entry = F.when(~is_access_file("file_path"), fingerprint_entry("file_path", "content_hash"))
-    entries = files.select(*keys, entry.alias("_entry")).distinct()
+    entries = files.select(*keys, entry.alias("_entry"))
     ship_package(files.sparkSession)
+    # One shuffle by group; repeats are dropped while streaming the sorted entries.
     ordered = entries.repartition(*keys).sortWithinPartitions(*keys, "_entry")
     key_fields = [f for f in entries.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("fingerprint", T.StringType()),
