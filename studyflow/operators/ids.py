@@ -26,6 +26,8 @@ def ordinal(df: DataFrame, order: list[Column], name: str = "position",
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    # Evaluated once: the size check and every later use read the checkpoint.
+    df = df.checkpoint(eager=True)
     if df.count() <= SMALL_ORDINAL:
         # Size checked: numbering this few rows in one task is cheaper than range
         # sampling, a shuffle and a checkpoint.
