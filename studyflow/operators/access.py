@@ -152,3 +152,31 @@ def authorized_emails(orgs: DataFrame, studies: DataFrame, versions: DataFrame,
                               F.lit(False).alias("from_list"))
     return (listed.unionByName(admin_rows)
             .groupBy("study_id", "email").agg(F.bool_or("from_list").alias("from_list")))
+
+
+def stale_access_lists(orgs: DataFrame, studies: DataFrame, versions: DataFrame, raw: DataFrame,
+                       blobs: DataFrame) -> DataFrame:
+    """Loaded studies whose access list in force is not what the newest listing carries.
+
+    The list in force is the last valid one recorded, so deleting ``access.txt``, replacing
+    it with an invalid file, or returning to an older list all leave it granting access.
+    ``state`` is 'deleted' (no access list listed now), 'invalid' (none listed now is
+    valid) or 'reverted' (valid lists are listed, but another one is in force)."""
+    from studyflow.sources.listing import newest
+
+    names = loaded_study_names(orgs, studies, versions)
+    in_force = names.join(latest_access_files(access_history(raw, blobs)), ["org_name", "study_name"])
+    now = (study_rows(newest(raw)).filter(is_access_file("file_path"))
+           .select("org_name", "study_name", "content_hash").distinct())
+    valid_now = (now.join(validity(good_contents(blobs, now)).filter(F.col("bad_lines") == 0)
+                          .select("content_hash"), "content_hash", "left_semi"))
+    listed = now.groupBy("org_name", "study_name").agg(F.max("content_hash").alias("listed_hash"))
+    valid = valid_now.groupBy("org_name", "study_name").agg(
+        F.collect_set("content_hash").alias("_valid"))
+    state = (F.when(F.col("listed_hash").isNull(), "deleted")
+             .when(F.col("_valid").isNull(), "invalid")
+             .when(~F.array_contains(F.col("_valid"), F.col("content_hash")), "reverted"))
+    return (in_force.join(listed, ["org_name", "study_name"], "left").join(valid, ["org_name", "study_name"], "left")
+            .withColumn("state", state).filter(F.col("state").isNotNull())
+            .select("study_id", "org_name", "study_name", F.col("content_hash").alias("in_force_hash"),
+                    "listed_hash", "state"))

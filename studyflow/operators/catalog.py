@@ -193,3 +193,15 @@ def sync(raw: DataFrame, blobs: DataFrame, catalog: Catalog, study_access: DataF
                            version_files=next_files, validation_runs=catalog.validation_runs,
                            import_runs=catalog.import_runs)
     return SyncResult(next_catalog, next_access, summary, blobs_to_fetch(rows, blobs), rejects)
+
+
+def fetch_backlog_by_org(rows: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Per org of a listing: hashes still to fetch (missing or corrupt) and their bytes,
+    a hash counting once per org at its greatest listed size."""
+    fetch = blobs_to_fetch(rows, blobs).select("content_hash", "reason")
+    per_org = rows.groupBy("org_name", "content_hash").agg(F.max("size_bytes").alias("_size"))
+    return (per_org.join(fetch, "content_hash")
+            .groupBy("org_name")
+            .agg(F.count(F.when(F.col("reason") == "missing", 1)).alias("missing"),
+                 F.count(F.when(F.col("reason") == "corrupt", 1)).alias("corrupt"),
+                 F.sum("_size").cast("bigint").alias("bytes_to_fetch")))

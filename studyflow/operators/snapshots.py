@@ -225,3 +225,18 @@ def approx_file_size_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFra
             .groupBy("org_name").agg(F.count(F.lit(1)).alias("files"), q.alias("_q"))
             .select("org_name", "files", F.col("_q")[0].cast("bigint").alias("p50"),
                     F.col("_q")[1].cast("bigint").alias("p95")))
+
+
+def version_first_seen(raw: DataFrame, orgs: DataFrame, studies: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per catalog version: the first and last snapshot in which its study's listed content
+    had the version's fingerprint, and how many snapshots did. Versions whose content no
+    listing shows keep NULL snapshots and a count of 0."""
+    fp = snapshot_fingerprints(raw).select("snapshot_id", *STUDY, F.col("fingerprint").alias("aggregate_hash"))
+    names = (studies.select(F.col("id").alias("study_id"), "org_id", "study_name")
+             .join(orgs.groupBy("org_name").agg(F.min("id").alias("org_id")), "org_id"))
+    seen = (versions.select(F.col("id").alias("study_version_id"), "study_id", "aggregate_hash")
+            .join(names, "study_id", "left")
+            .join(fp, [*STUDY, "aggregate_hash"], "left"))
+    return (seen.groupBy("study_version_id", "study_id")
+            .agg(F.min("snapshot_id").alias("first_snapshot"), F.max("snapshot_id").alias("last_snapshot"),
+                 F.count("snapshot_id").alias("snapshots")))

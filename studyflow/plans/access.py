@@ -428,3 +428,32 @@ SELECT email, authority, CASE WHEN nu AND ns THEN 'both' WHEN nu THEN 'unknown_u
   AS reason
 FROM f WHERE nu OR ns
 """
+
+
+def stale_access_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded studies whose access list in force differs from the one listed now."""
+    t = Tables(spark, root)
+    return access.stale_access_lists(t.orgs, t.studies, t.study_versions, t.listing_snapshots, t.blobs)
+
+
+STALE_ACCESS_LISTS_SQL = f"""
+WITH n AS ({_LOADED_NAMES_SQL}),
+f AS (SELECT n.study_id, n.org_name, n.study_name, la.content_hash AS in_force_hash
+      FROM n JOIN ({LATEST_ACCESS_FILES_SQL}) la USING (org_name, study_name)),
+now AS (SELECT DISTINCT seg[2] AS org_name, seg[3] AS study_name, content_hash FROM ({_PARSED}) p
+        WHERE snapshot_id = (SELECT max(snapshot_id) FROM listing_snapshots)
+          AND coalesce(seg[2], '') <> '' AND coalesce(seg[3], '') <> '' AND array_to_string(seg[4:], '/') <> ''
+          AND seg[-1] = 'access.txt'),
+v AS (SELECT content_hash FROM ({_VALIDITY_SQL}) x WHERE bad_lines = 0),
+s AS (SELECT f.*, (SELECT max(content_hash) FROM now WHERE now.org_name = f.org_name
+                     AND now.study_name = f.study_name) AS listed_hash,
+             EXISTS (SELECT 1 FROM now WHERE now.org_name = f.org_name AND now.study_name = f.study_name
+                     AND now.content_hash IN (SELECT content_hash FROM v)) AS any_valid,
+             EXISTS (SELECT 1 FROM now WHERE now.org_name = f.org_name AND now.study_name = f.study_name
+                     AND now.content_hash = f.in_force_hash AND now.content_hash IN (SELECT content_hash FROM v))
+               AS current
+      FROM f)
+SELECT study_id, org_name, study_name, in_force_hash, listed_hash,
+       CASE WHEN listed_hash IS NULL THEN 'deleted' WHEN NOT any_valid THEN 'invalid' ELSE 'reverted' END AS state
+FROM s WHERE NOT current
+"""

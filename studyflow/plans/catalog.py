@@ -216,3 +216,18 @@ UNION ALL
 SELECT fp.org_name, fp.study_name, true, true, fp.aggregate_hash FROM fp
 WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.org_name = fp.org_name AND k.study_name = fp.study_name)
 """
+
+
+def fetch_backlog_by_org(spark: SparkSession, root: str) -> DataFrame:
+    """Per org of the newest listing: hashes and bytes still to fetch."""
+    t = Tables(spark, root)
+    return ops.fetch_backlog_by_org(_newest_rows(t), t.blobs)
+
+
+FETCH_BACKLOG_BY_ORG_SQL = f"""
+WITH f AS ({BLOBS_TO_FETCH_SQL}),
+po AS (SELECT org_name, content_hash, max(size_bytes) AS size FROM ({_NEWEST}) n GROUP BY ALL)
+SELECT po.org_name, count(*) FILTER (WHERE f.reason = 'missing') AS missing,
+       count(*) FILTER (WHERE f.reason = 'corrupt') AS corrupt, CAST(sum(po.size) AS BIGINT) AS bytes_to_fetch
+FROM po JOIN f USING (content_hash) GROUP BY po.org_name
+"""

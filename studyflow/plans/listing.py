@@ -264,3 +264,21 @@ SELECT snapshot_id, folded AS folded_path, count(*) AS variants,
             ELSE 'both' END AS kind
 FROM f GROUP BY snapshot_id, folded HAVING count(*) >= 2
 """
+
+
+def version_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots in which each catalog version's content was listed."""
+    t = Tables(spark, root)
+    return snapshots.version_first_seen(t.listing_snapshots, t.orgs, t.studies, t.study_versions)
+
+
+VERSION_FIRST_SEEN_SQL = f"""
+WITH fp AS ({STUDY_FINGERPRINTS_SQL}),
+ro AS (SELECT org_name, min(id) AS org_id FROM orgs GROUP BY org_name),
+nm AS (SELECT s.id AS study_id, ro.org_name, s.study_name FROM studies s JOIN ro ON ro.org_id = s.org_id)
+SELECT v.id AS study_version_id, v.study_id, min(fp.snapshot_id) AS first_snapshot,
+       max(fp.snapshot_id) AS last_snapshot, count(fp.snapshot_id) AS snapshots
+FROM study_versions v LEFT JOIN nm ON nm.study_id = v.study_id
+LEFT JOIN fp ON fp.org_name = nm.org_name AND fp.study_name = nm.study_name AND fp.fingerprint = v.aggregate_hash
+GROUP BY v.id, v.study_id
+"""

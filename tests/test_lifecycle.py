@@ -63,7 +63,7 @@ def test_import_run_leaves_one_loaded_version_and_no_candidate(spark, sf001):
 
 
 def naive_fallback(rows):
-    """The reference loop: choose the newest eligible candidate, load it, repeat."""
+    """The plain loop: choose the newest eligible candidate, load it, repeat."""
     by_study = {}
     for r in rows:
         by_study.setdefault(r["study_id"], []).append(r)
