@@ -26,13 +26,28 @@ def access_file_validity(spark: SparkSession, root: str) -> DataFrame:
     return access.access_file_validity(t.listing_snapshots, t.blobs)
 
 
-def access_history(spark: SparkSession, root: str) -> DataFrame:
+def access_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Valid access lists per study folder with the snapshot first listing them; known
+    studies' lists are recorded as access rows, whether or not a version was made."""
+    from studyflow.operators.catalog import known_studies
+    from studyflow.operators.ids import assign_ids
+
     t = Tables(spark, root)
-    return access.access_history(t.listing_snapshots, t.blobs)
+    history = access.access_history(t.listing_snapshots, t.blobs)
+    out = out or run_folder(spark, "access-history")
+    history.write.mode("errorifexists").parquet(f"{out}/history")
+    history = spark.read.parquet(f"{out}/history")
+    rows = (history.join(known_studies(t.orgs, t.studies, lowest_org=True), ["org_name", "study_name"])
+            .select("study_id", "content_hash", "first_snapshot"))
+    empty = spark.createDataFrame([], "id bigint")
+    (assign_ids(rows, empty, [F.col("first_snapshot"), F.col("study_id"), F.col("content_hash")])
+     .select("id", "study_id", "content_hash").write.mode("errorifexists").parquet(f"{out}/study_access.parquet"))
+    return history
 
 
 def latest_access_files(spark: SparkSession, root: str) -> DataFrame:
-    return access.latest_access_files(access_history(spark, root))
+    t = Tables(spark, root)
+    return access.latest_access_files(access.access_history(t.listing_snapshots, t.blobs))
 
 
 def metadata_entries(spark: SparkSession, root: str) -> DataFrame:

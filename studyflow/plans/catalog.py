@@ -47,16 +47,41 @@ def study_availability(spark: SparkSession, root: str) -> DataFrame:
     return ops.study_availability(_newest_rows(t), t.orgs, t.studies)
 
 
-def new_versions(spark: SparkSession, root: str) -> DataFrame:
+def new_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """New versions of the newest listing; appended to study_versions with new ids and
+    NULL flags (versions of studies not yet in the catalog wait for their study's id)."""
     t = Tables(spark, root)
-    return ops.new_versions(_newest_rows(t), t.orgs, t.studies, t.study_versions).select(
-        "org_name", "study_name", "aggregate_hash", "is_new_study")
-
+    found = ops.new_versions(_newest_rows(t), t.orgs, t.studies, t.study_versions)
+    out = out or run_folder(spark, "versions")
+    found.write.mode("errorifexists").parquet(f"{out}/new_versions")
+    found = spark.read.parquet(f"{out}/new_versions")
+    known = found.filter(F.col("study_id").isNotNull())
+    ids = assign_ids(known, t.study_versions, [F.col("study_id")])
+    null = F.lit(None).cast("boolean")
+    (t.study_versions.unionByName(ids.select("id", "study_id", "aggregate_hash", null.alias("passes_validation"),
+                                             null.alias("loads_successfully"), null.alias("currently_loaded")))
+     .write.mode("errorifexists").parquet(f"{out}/study_versions.parquet"))
+    return found.select("org_name", "study_name", "aggregate_hash", "is_new_study")
+
+
+def new_version_manifests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Files of every new version; appended to version_files keyed by (version, path)."""
+    from studyflow.operators.catalog import modified_text
 
-def new_version_manifests(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rows = _newest_rows(t)
-    return ops.new_version_manifests(rows, ops.new_versions(rows, t.orgs, t.studies, t.study_versions))
+    found = ops.new_versions(rows, t.orgs, t.studies, t.study_versions)
+    manifests = ops.new_version_manifests(rows, found)
+    out = out or run_folder(spark, "manifests")
+    manifests.write.mode("errorifexists").parquet(f"{out}/new_manifests")
+    manifests = spark.read.parquet(f"{out}/new_manifests")
+    ids = assign_ids(found.filter(F.col("study_id").isNotNull()), t.study_versions, [F.col("study_id")])
+    appended = (manifests.join(ids.select(F.col("id").alias("study_version_id"), "org_name", "study_name"),
+                               ["org_name", "study_name"])
+                .select("study_version_id", "content_hash", "file_path",
+                        modified_text("file_modified").alias("file_modified_date")))
+    t.version_files.unionByName(appended).write.mode("errorifexists").parquet(f"{out}/version_files.parquet")
+    return manifests
 
 
 def assign_version_ids(spark: SparkSession, root: str) -> DataFrame:
