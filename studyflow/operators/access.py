@@ -15,7 +15,7 @@ from studyflow.functions.paths import is_access_file
 from studyflow.functions.text import (CANCER_TYPE_KEY, IDENTIFIER_KEY, is_email, is_meta_path, meta_key,
                                       meta_value, strip_ws, text_lines)
 from studyflow.operators.versions import active_versions
-from studyflow.sources.blobs import good_contents
+from studyflow.sources.blobs import good_contents, verified_texts
 from studyflow.sources.listing import access_rows, study_rows
 
 # Admin accounts granted on every synced study.
@@ -147,7 +147,8 @@ def authorized_emails(orgs: DataFrame, studies: DataFrame, versions: DataFrame,
                       blobs: DataFrame, admins=ADMINS) -> DataFrame:
     """Admins plus the current access list of every study with a loaded version."""
     names = loaded_study_names(orgs, studies, versions)
-    listed = current_access_emails(names, raw, blobs).withColumn("from_list", F.lit(True))
+    texts = verified_texts(blobs, listed_access_hashes(raw))
+    listed = current_access_emails(names, raw, texts).withColumn("from_list", F.lit(True))
     admin_rows = names.select("study_id", F.explode(F.array(*[F.lit(a) for a in admins])).alias("email"),
                               F.lit(False).alias("from_list"))
     return (listed.unionByName(admin_rows)
@@ -165,6 +166,7 @@ def stale_access_lists(orgs: DataFrame, studies: DataFrame, versions: DataFrame,
     from studyflow.sources.listing import newest
 
     names = loaded_study_names(orgs, studies, versions)
+    blobs = verified_texts(blobs, listed_access_hashes(raw))
     in_force = names.join(latest_access_files(access_history(raw, blobs)), ["org_name", "study_name"])
     now = (study_rows(newest(raw)).filter(is_access_file("file_path"))
            .select("org_name", "study_name", "content_hash").distinct())
@@ -180,3 +182,13 @@ def stale_access_lists(orgs: DataFrame, studies: DataFrame, versions: DataFrame,
             .withColumn("state", state).filter(F.col("state").isNotNull())
             .select("study_id", "org_name", "study_name", F.col("content_hash").alias("in_force_hash"),
                     "listed_hash", "state"))
+
+
+def text_inputs(raw: DataFrame, version_files: DataFrame, blobs, versions: DataFrame | None = None):
+    """One verified read of the access lists and metadata files a grant job needs: every
+    listed access list and the metadata files of loaded versions (of all versions when
+    ``versions`` is None)."""
+    files = version_files.filter(is_meta_path("file_path"))
+    if versions is not None:
+        files = files.join(active_versions(versions).select("study_version_id"), "study_version_id", "left_semi")
+    return verified_texts(blobs, listed_access_hashes(raw), files.select("content_hash"))

@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.functions.labels import AUTHORITY_PREFIX
-from studyflow.operators.access import ADMINS, current_access_emails, study_authorities
+from studyflow.operators.access import ADMINS, current_access_emails, study_authorities, text_inputs
 
 
 def desired_grants(orgs: DataFrame, studies: DataFrame, versions: DataFrame, version_files: DataFrame,
                    blobs: DataFrame, raw: DataFrame, admins=ADMINS) -> DataFrame:
-    """``(study_id, identifier, email, authority)`` for every study that will be resynced."""
+    """``(study_id, identifier, email, authority)`` for every study that will be resynced.
+
+    Access lists and metadata files are read from the blob store in one verified pass."""
+    blobs = text_inputs(raw, version_files, blobs, versions)
     auth = study_authorities(versions, version_files, blobs).select("study_id", "identifier", "authority")
     names = (studies.select(F.col("id").alias("study_id"), "org_id", "study_name")
              .join(auth.select("study_id"), "study_id", "left_semi")
@@ -31,7 +34,9 @@ def desired_grants(orgs: DataFrame, studies: DataFrame, versions: DataFrame, ver
     listed = current_access_emails(names, raw, blobs)
     admin_rows = auth.select("study_id", F.explode(F.array(*[F.lit(a) for a in admins])).alias("email"))
     emails = listed.unionByName(admin_rows).distinct()
-    return auth.join(emails, "study_id").select("study_id", "identifier", "email", "authority")
+    desired = auth.join(emails, "study_id").select("study_id", "identifier", "email", "authority")
+    # Replace mode and drift read the desired grants several times; compute them once.
+    return desired.checkpoint(eager=True)
 
 
 def replace_winners(desired: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def unknown_access_emails(spark: SparkSession, root: str) -> DataFrame:
     """Addresses on current access lists of loaded studies with no portal account."""
     t = Tables(spark, root)
     names = access.loaded_study_names(t.orgs, t.studies, t.study_versions)
-    emails = access.current_access_emails(names, t.listing_snapshots, t.blobs)
+    texts = access.verified_texts(t.blobs, access.listed_access_hashes(t.listing_snapshots))
+    emails = access.current_access_emails(names, t.listing_snapshots, texts)
     return emails.join(t.portal_users.select("email"), "email", "left_anti").select("study_id", "email")
 
 

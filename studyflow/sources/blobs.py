@@ -39,13 +39,43 @@ def verified_status(blobs: DataFrame) -> DataFrame:
             .select("content_hash", "good_copies", "bad_copies", "status"))
 
 
-def good_contents(blobs: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+class VerifiedContents:
+    """A verified, one-copy-per-hash slice of the blob store, already read and checked.
+
+    Operators that read texts (access lists, metadata) accept it wherever they accept the
+    blob store, so a job that needs several kinds of text reads the store once."""
+
+    def __init__(self, frame: DataFrame):
+        self.frame = frame
+        self.sparkSession = frame.sparkSession
+
+
+def verified_texts(blobs: DataFrame, *wanted: DataFrame) -> VerifiedContents:
+    """Read the store once for every hash in ``wanted`` and keep the verified contents.
+
+    The slice holds only the requested (small text) files; it is checkpointed into the
+    shared folder so later steps read it instead of the store."""
+    from studyflow.session import checkpoint_root
+
+    hashes = wanted[0].select("content_hash")
+    for w in wanted[1:]:
+        hashes = hashes.unionByName(w.select("content_hash"))
+    checkpoint_root(blobs.sparkSession)
+    return VerifiedContents(good_contents(blobs, hashes).checkpoint(eager=True))
+
+
+def good_contents(blobs, wanted: DataFrame | None = None) -> DataFrame:
     """One verified copy per hash: ``(content_hash, content)``.
 
     ``wanted`` (a frame with ``content_hash``) restricts the store first, so only the
     needed contents are hashed and moved. Copies of one hash that match are byte-equal,
     so any one of them serves.
     """
+    if isinstance(blobs, VerifiedContents):
+        store = blobs.frame
+        if wanted is not None:
+            store = store.join(wanted.select("content_hash").distinct(), "content_hash", "left_semi")
+        return store
     store = blobs.select("content_hash", "content")
     if wanted is not None:
         store = store.join(wanted.select("content_hash").distinct(), "content_hash", "left_semi")

@@ -33,3 +33,36 @@ def test_restart_repeats_nothing(spark, query):
     first = sorted(map(tuple, query(spark, root, out).collect()))
     again = sorted(map(tuple, query(spark, root, out).collect()))
     assert first == again
+
+
+def test_incremental_sync_restart_changes_nothing(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    out = run_folder(spark, "incremental-restart")
+    first = sorted(map(tuple, plans.incremental_catalog_sync(spark, root, out).collect()))
+    again = sorted(map(tuple, plans.incremental_catalog_sync(spark, root, out).collect()))
+    assert first == again
+    assert any(r[3] > 0 for r in first)
+
+
+def test_incremental_sync_equals_repeated_batch_syncs(spark):
+    from pyspark.sql import functions as F
+
+    from studyflow.operators import catalog as ops
+    from studyflow.sources.tables import Catalog, Tables
+    from studyflow.streaming.jobs import sync_outcome
+
+    root = os.path.join(data_root(), "sf0.001")
+    t = Tables(spark, root)
+    initial = Catalog.read(spark, root)
+    current, access = initial, None
+    ids = [r[0] for r in t.listing_snapshots.select("snapshot_id").distinct().orderBy("snapshot_id").collect()]
+    for k in ids:
+        result = ops.sync(t.listing_snapshots.filter(F.col("snapshot_id") == k), t.blobs, current, access)
+        folder = run_folder(spark, "batch-sync")
+        result.catalog.write(folder)
+        result.study_access.write.parquet(f"{folder}/study_access.parquet")
+        current = Catalog.read(spark, folder)
+        access = spark.read.parquet(f"{folder}/study_access.parquet")
+    batch = sorted(map(tuple, sync_outcome(initial, current).collect()))
+    stream = sorted(map(tuple, plans.incremental_catalog_sync(spark, root).collect()))
+    assert batch == stream
