@@ -63,13 +63,17 @@ def missing_grants_substring(desired: DataFrame, authorities: DataFrame) -> Data
     want = (desired.select("email", F.upper("identifier").alias("_pattern"), "authority").distinct()
             .withColumn("_chunk", F.array_max(F.transform(
                 F.split("_pattern", "[_%]"), lambda c: F.struct(F.length(c).alias("n"), c.alias("s"))))["s"]))
-    held = authorities.select("email", F.col("authority").alias("_held")).distinct()
+    held = (authorities.select("email", F.col("authority").alias("_held"))
+            .join(want.select("email").distinct(), "email", "left_semi").distinct())
+    # Only substrings as long as some pattern's literal run can match; the set of lengths
+    # is bounded by the longest identifier, not by the data.
+    lengths = sorted(r[0] for r in want.select(F.length("_chunk")).distinct().collect() if r[0] is not None)
     n = F.length("_held")
     subs = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.transform(F.sequence(i, F.greatest(n, i)), lambda j: F.substring("_held", i, j - i + 1))))
-    index = (held.select("email", "_held", F.explode(F.array_union(subs, F.array(F.lit("")))).alias("_chunk"))
-             .distinct())
+        F.array(*[F.lit(x) for x in lengths if x > 0]) if any(x > 0 for x in lengths) else F.array().cast("array<int>"),
+        lambda w: F.transform(F.sequence(F.lit(1), F.greatest(n - w + 1, F.lit(1))),
+                              lambda i: F.substring("_held", i, w))))
+    index = held.select("email", "_held", F.explode(F.array_union(subs, F.array(F.lit("")))).alias("_chunk"))
     matched = (want.join(index, ["email", "_chunk"])
                .filter(F.like(F.col("_held"), F.concat(F.lit("%"), F.col("_pattern"), F.lit("%"))))
                .select("email", "_pattern").distinct())

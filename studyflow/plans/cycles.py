@@ -77,7 +77,8 @@ def publish_cycle(spark: SparkSession, root: str, out: str | None = None, time_a
     pending = pending_validation(start.study_versions, start.studies)
     manifest = start.version_files.join(pending.select("study_version_id"), "study_version_id", "left_semi")
     lifecycle.materialize(manifest, t.blobs, f"{out}/validate/files").write.parquet(f"{out}/validate/staged")
-    results = lifecycle.validate(pending.select(F.col("study_version_id").alias("id")), start.version_files, t.blobs)
+    results = lifecycle.validate(pending.select(F.col("study_version_id").alias("id")), start.version_files, t.blobs,
+                                 staged=spark.read.parquet(f"{out}/validate/staged"))
     versions, runs = lifecycle.record_validations(start.study_versions, start.validation_runs, results, now)
     versions.write.parquet(f"{out}/validate/study_versions.parquet")
     runs.write.parquet(f"{out}/validate/validation_runs.parquet")
