@@ -34,7 +34,10 @@ def _reports(c: Catalog, out: str) -> None:
     export_json(version_history(c.study_versions, c.validation_runs, c.import_runs), f"{out}/version_history")
 
 
-def _access(t: Tables, c: Catalog, out: str, mode: str, grant_public: bool) -> None:
+def sync_permissions(t: Tables, c: Catalog, out: str, mode: str = "additive", grant_public: bool = False) -> None:
+    """Grants for every loaded study with metadata (additive or replace), then users from
+    the roster and admins, processed marks, and optionally public grants; all written
+    below ``out``."""
     tc = t.with_catalog(c)
     desired = grants.desired_grants(tc.orgs, tc.studies, tc.study_versions, tc.version_files, tc.blobs,
                                     tc.listing_snapshots)
@@ -60,7 +63,7 @@ def auth_sync_cycle(spark: SparkSession, root: str, out: str | None = None, mode
     t = Tables(spark, root)
     synced = _sync(t, Catalog.read(spark, root), f"{out}/sync")
     _reports(synced, f"{out}/reports")
-    _access(t, synced, f"{out}/access", mode, grant_public)
+    sync_permissions(t, synced, f"{out}/access", mode, grant_public)
     return study_status(synced.orgs, synced.studies, synced.study_versions)
 
 
@@ -112,6 +115,6 @@ def publish_cycle(spark: SparkSession, root: str, out: str | None = None, time_a
                        import_runs=next_runs)
 
     final = _sync(t, imported, f"{out}/resync")
-    _access(t, final, f"{out}/access", mode, grant_public=False)
+    sync_permissions(t, final, f"{out}/access", mode, grant_public=False)
     _reports(final, f"{out}/reports")
     return study_status(final.orgs, final.studies, final.study_versions)
