@@ -115,3 +115,24 @@ def test_fallback_equals_naive_loop(spark):
                  for r in resolve_fallback(df, F.col("ok")).collect())
     rows = [{"id": i, "study_id": s, "loaded": l, "ok": o, "loads": None} for i, s, l, o in data]
     assert got == naive_fallback(rows)
+
+
+def test_publish_cycle_invariants(spark):
+    from studyflow.plans import cycles
+
+    root = os.path.join(data_root(), "sf0.01")
+    out = run_folder(spark, "publish-test")
+    status = cycles.publish_cycle(spark, root, out, time_added=1700000000)
+    final = spark.read.parquet(f"{out}/resync/catalog/study_versions.parquet")
+    assert final.filter("currently_loaded").groupBy("study_id").count().filter("count > 1").count() == 0
+    assert status.count() == status.select("study_id").distinct().count()
+    validated = spark.read.parquet(f"{out}/validate/study_versions.parquet")
+    start = spark.read.parquet(f"{root}/study_versions.parquet")
+    studies = spark.read.parquet(f"{root}/studies.parquet").select(F.col("id").alias("study_id"))
+    pending_before = start.join(studies, "study_id", "left_semi").filter(F.col("passes_validation").isNull()).count()
+    pending_after = validated.join(studies, "study_id", "left_semi").filter(F.col("passes_validation").isNull()).count()
+    assert pending_before > 0 and pending_after == 0
+    # The resync sees the same listing as the first sync, so it adds no version.
+    imported = spark.read.parquet(f"{out}/import/study_versions.parquet")
+    assert final.count() == imported.count()
+    assert final.select("id").distinct().count() == final.count()
