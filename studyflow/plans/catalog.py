@@ -115,7 +115,15 @@ def write_sync(result: ops.SyncResult, blobs: DataFrame, rows: DataFrame, out: s
     result.rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
     needed = rows.select("content_hash").distinct()
     blob_ops.store_blobs(blobs.join(needed, "content_hash", "left_semi"), f"{out}/blob_store")
-    result.fetch.write.mode("errorifexists").parquet(f"{out}/to_fetch")
+    # The store just written says which needed hashes have a verified copy, so the fetch
+    # list is read from its hash and state columns instead of hashing the blobs again.
+    stored = (blobs.sparkSession.read.parquet(f"{out}/blob_store").select("content_hash", "state")
+              .groupBy("content_hash").agg(F.max(F.col("state") == "good").alias("_good")))
+    wanted = rows.groupBy("content_hash").agg(F.max("remote_path").alias("remote_path"))
+    reason = F.when(F.col("_good").isNull(), "missing").otherwise("corrupt")
+    (wanted.join(stored, "content_hash", "left").filter(~F.coalesce(F.col("_good"), F.lit(False)))
+     .select("content_hash", reason.alias("reason"), "remote_path")
+     .write.mode("errorifexists").parquet(f"{out}/to_fetch"))
     result.study_access.write.mode("errorifexists").parquet(f"{out}/catalog/study_access.parquet")
     result.catalog.write(f"{out}/catalog")
 

@@ -64,3 +64,12 @@ def test_catalog_sync_matches_sql_and_rerun_adds_nothing(spark, root_name):
     assert ids.count() == ids.distinct().count()
     studies = after.studies
     assert studies.count() == studies.select("id").distinct().count()
+
+
+def test_sync_fetch_list_equals_blobs_to_fetch(spark, sf001):
+    from studyflow.session import run_folder
+
+    out = run_folder(spark, "fetch-test")
+    plans.catalog_sync(spark, sf001, out)
+    written = spark.read.parquet(f"{out}/to_fetch")
+    assert_same(written, duckdb_frame(sf001, plans.BLOBS_TO_FETCH_SQL))
