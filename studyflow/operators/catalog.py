@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyflow.functions.labels import utc_datetime
 from studyflow.functions.paths import is_access_file
 from studyflow.operators.access import validity
 from studyflow.operators.fingerprints import fingerprints

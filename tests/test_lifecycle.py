@@ -41,7 +41,7 @@ def test_materialized_files_hold_the_blob_bytes(spark, sf001):
 
 
 def test_import_run_leaves_one_loaded_version_and_no_candidate(spark, sf001):
-    from studyflow.operators.versions import import_candidates, resolve_fallback, eligible_versions
+    from studyflow.operators.versions import import_candidates
     out = run_folder(spark, "import-test")
     attempts = plans.import_run(spark, sf001, out, time_added=1700000000)
     versions = spark.read.parquet(f"{out}/study_versions.parquet")
