@@ -15,7 +15,9 @@ def build_session(app_name: str = "studyflow", master: str | None = None,
     """Create or reuse a session with the settings the operators assume.
 
     UTC session time (epoch seconds and month buckets are UTC), adaptive execution with
-    partition coalescing and skew-join splitting, and Arrow for the few pandas steps.
+    partition coalescing and skew-join splitting, Arrow for the few pandas steps, and
+    Spark's cleaner removing reliable checkpoints once nothing references them (long-running
+    streaming jobs checkpoint every micro-batch).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,7 +28,8 @@ def build_session(app_name: str = "studyflow", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -75,3 +75,18 @@ def test_python_check_failure_is_a_row(spark):
 
     got = {r.study_version_id: (r.status_code, r.success, r.output) for r in run_python_check(files, check).collect()}
     assert got == {1: (3, True, "empty file"), 2: (0, True, "ok"), 3: (1, False, "ValueError: cannot read")}
+
+
+def test_adapt_listing_maps_an_inventory(spark):
+    from studyflow.schemas import LISTING
+    from studyflow.sources.listing import adapt_listing, split_listing
+
+    # A made-up store inventory with its own column names.
+    inventory = spark.createDataFrame(
+        [("/o/s/a.txt", "00" * 32, 5, "2025-01-01 00:00:00"), ("/o/s/access.txt", "11" * 32, 0, None)],
+        "key string, etag string, bytes int, changed string")
+    listing = adapt_listing(inventory, {"remote_path": "key", "content_hash": "etag", "size_bytes": "bytes",
+                                        "server_modified": F.to_timestamp("changed")}, snapshot_id=7)
+    assert [(f.name, f.dataType) for f in listing.schema] == [(f.name, f.dataType) for f in LISTING]
+    rows = {r.file_path: r for r in split_listing(listing).collect()}
+    assert rows["a.txt"].snapshot_id == 7 and not rows["a.txt"].is_access and rows["access.txt"].is_access
