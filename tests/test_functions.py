@@ -165,3 +165,36 @@ def test_user_rules(spark):
                     "old@x.org": ("Old", True, "unchanged")}
     marks = {r.row_no: (r.new_value, r.changed) for r in users.roster_processed_marks(roster).collect()}
     assert marks == {1: ("Yes", True), 2: (None, False), 3: ("Yes", True), 4: (None, False)}
+
+
+def test_replace_mode_highest_study_wins_shared_identifier(spark):
+    from studyflow.operators.grants import grant_drift, replace_grants
+
+    # Made-up desired grants: studies 1 and 2 share identifier abc; study 3 has its own.
+    desired = spark.createDataFrame([
+        (1, "abc", "old@x.org", "portal:ABC"), (2, "abc", "new@x.org", "portal:ABC"),
+        (3, "xyz", "z@x.org", "portal:XYZ")], "study_id bigint, identifier string, email string, authority string")
+    held = spark.createDataFrame([
+        ("old@x.org", "portal:ABC"), ("old@x.org", "portal:ABC"), ("keep@x.org", "portal:ABC_2"),
+        ("z@x.org", "portal:XYZ")], "email string, authority string")
+    nxt = sorted(map(tuple, replace_grants(desired, held).collect()))
+    assert nxt == [("keep@x.org", "portal:ABC_2"), ("new@x.org", "portal:ABC"), ("z@x.org", "portal:XYZ")]
+    drift = {(r.email, r.authority): r.state for r in grant_drift(desired, held).collect()}
+    assert drift == {("new@x.org", "portal:ABC"): "missing", ("old@x.org", "portal:ABC"): "extra",
+                     ("z@x.org", "portal:XYZ"): "ok"}
+
+
+def test_exact_and_substring_rules(spark):
+    from studyflow.operators.grants import missing_grants, missing_grants_substring
+
+    # Made-up grants: the user holds ABC_2 and is listed for ABC; an identifier with '_'
+    # matches any character at that place under the legacy rule.
+    desired = spark.createDataFrame([
+        (1, "abc", "u@x.org", "portal:ABC"), (2, "a_c", "v@x.org", "portal:A_C"),
+        (3, "qq", "w@x.org", "portal:QQ")], "study_id bigint, identifier string, email string, authority string")
+    held = spark.createDataFrame([("u@x.org", "portal:ABC_2"), ("v@x.org", "portal:ABC")],
+                                 "email string, authority string")
+    exact = sorted(map(tuple, missing_grants(desired, held).collect()))
+    legacy = sorted(map(tuple, missing_grants_substring(desired, held).collect()))
+    assert exact == [("u@x.org", "portal:ABC"), ("v@x.org", "portal:A_C"), ("w@x.org", "portal:QQ")]
+    assert legacy == [("w@x.org", "portal:QQ")]
