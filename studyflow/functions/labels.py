@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # Authority prefix of the portal application.
 AUTHORITY_PREFIX = "portal"
 
-# Readable time layout of the dashboard (no zero padding), always in UTC.
-TIME_LAYOUT = "d MMM yyyy H:m:s"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,7 +31,10 @@ def utc_datetime(epoch_seconds) -> Column:
 
 def format_epoch(epoch_seconds) -> Column:
     """'5 Jan 2019 3:4:5' in UTC; NULL stays NULL."""
-    return F.date_format(utc_datetime(epoch_seconds), TIME_LAYOUT)
+    at = utc_datetime(epoch_seconds)
+    # Parts of a zone-free timestamp: formatting the whole would pass through the session zone.
+    return F.concat(F.date_format(F.to_date(at), "d MMM yyyy"), F.lit(" "), F.hour(at), F.lit(":"), F.minute(at),
+                    F.lit(":"), F.second(at))
 
 
 def utc_month(epoch_seconds) -> Column:

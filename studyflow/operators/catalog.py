@@ -96,7 +96,7 @@ def modified_text(ts) -> F.Column:
     """A timestamp as UTC text ``YYYY-MM-DD HH:MM:SS``, the manifest's date format."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("MICROSECOND", micros, epoch), "yyyy-MM-dd HH:mm:ss")
+    return F.substring(F.timestamp_add("MICROSECOND", micros, epoch).cast("string"), 1, 19)
 
 
 @dataclass

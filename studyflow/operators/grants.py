@@ -75,7 +75,8 @@ def missing_grants_substring(desired: DataFrame, authorities: DataFrame) -> Data
                               lambda i: F.substring("_held", i, w))))
     index = held.select("email", "_held", F.explode(F.array_union(subs, F.array(F.lit("")))).alias("_chunk"))
     matched = (want.join(index, ["email", "_chunk"])
-               .filter(F.like(F.col("_held"), F.concat(F.lit("%"), F.col("_pattern"), F.lit("%"))))
+               .filter(F.like(F.col("_held"), F.concat(
+                   F.lit("%"), F.replace(F.col("_pattern"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))))
                .select("email", "_pattern").distinct())
     return (want.join(matched, ["email", "_pattern"], "left_anti")
             .select("email", "authority").distinct())

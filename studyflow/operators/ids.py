@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from studyflow.session import checkpoint_root
 
 
-# Row counts up to which a single-task numbering is used.
-SMALL_ORDINAL = 100000
-
-
 def ordinal(df: DataFrame, order: list[Column], name: str = "position",
             start: int = 1) -> DataFrame:
     """Add ``name``: the 1-based (or ``start``-based) position of each row in ``order``.
@@ -26,12 +22,8 @@ def ordinal(df: DataFrame, order: list[Column], name: str = "position",
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    # Evaluated once: the size check and every later use read the checkpoint.
+    # Evaluated once: range sampling and the shuffle both read the checkpoint.
     df = df.checkpoint(eager=True)
-    if df.count() <= SMALL_ORDINAL:
-        # Size checked: numbering this few rows in one task is cheaper than range
-        # sampling, a shuffle and a checkpoint.
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("bigint"))
     parts = max(spark.sparkContext.defaultParallelism, 1)
     numbered = (df.repartitionByRange(parts, *order)
                 .sortWithinPartitions(*order)

@@ -92,16 +92,12 @@ def stale_users(roster: DataFrame, users: DataFrame) -> DataFrame:
                       & F.col("enabled").eqNullSafe(F.col("roster_enabled")))))
 
 
-def public_grants(synced: DataFrame, public: DataFrame, authorities: DataFrame,
-                  max_public: int = 100000) -> DataFrame:
+def public_grants(synced: DataFrame, public: DataFrame, authorities: DataFrame) -> DataFrame:
     """Every enabled synced user gets every public study not already held.
 
-    The result is by definition the product of users and public studies. The public
-    list is broadcast after its size is checked; beyond ``max_public`` the product is
-    planned as a distributed cartesian join instead.
+    The result is by definition the product of users and public studies.
     """
     users = synced.filter(F.col("enabled")).select("email").distinct()
     names = public.select(authority_name("cancer_study_identifier").alias("authority")).distinct()
-    side = F.broadcast(names) if names.count() <= max_public else names
-    pairs = users.crossJoin(side)
+    pairs = users.crossJoin(names)
     return pairs.join(authorities.select("email", "authority"), ["email", "authority"], "left_anti").distinct()

@@ -117,7 +117,7 @@ def write_sync(result: ops.SyncResult, blobs: DataFrame, rows: DataFrame, out: s
     blob_ops.store_blobs(blobs.join(needed, "content_hash", "left_semi"), f"{out}/blob_store")
     # The store just written says which needed hashes have a verified copy, so the fetch
     # list is read from its hash and state columns instead of hashing the blobs again.
-    stored = (blobs.sparkSession.read.parquet(f"{out}/blob_store").select("content_hash", "state")
+    stored = (blobs.sparkSession.read.schema(blob_ops.STORE_STATE).parquet(f"{out}/blob_store")
               .groupBy("content_hash").agg(F.max(F.col("state") == "good").alias("_good")))
     wanted = rows.groupBy("content_hash").agg(F.max("remote_path").alias("remote_path"))
     reason = F.when(F.col("_good").isNull(), "missing").otherwise("corrupt")

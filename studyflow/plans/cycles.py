@@ -104,11 +104,8 @@ def publish_cycle(spark: SparkSession, root: str, out: str | None = None, time_a
     runs.write.parquet(f"{out}/import/import_runs.parquet")
     next_runs = spark.read.parquet(f"{out}/import/import_runs.parquet")
     import_log_blocks(next_runs).write.parquet(f"{out}/import/logs.parquet")
-    failed = next_runs.filter(~F.col("success")).join(attempts.select("study_version_id"), "study_version_id",
-                                                     "left_semi")
-    removed = lifecycle.retractions(failed, synced.version_files, t.blobs, t.cancer_study).filter("in_portal")
-    (t.cancer_study.join(removed.select(F.col("identifier").alias("cancer_study_identifier")),
-                         "cancer_study_identifier", "left_anti").write.parquet(f"{out}/import/cancer_study.parquet"))
+    lifecycle.portal_after_import(t.cancer_study, attempts, synced.version_files, t.blobs) \
+        .write.parquet(f"{out}/import/cancer_study.parquet")
     imported = Catalog(orgs=synced.orgs, studies=synced.studies,
                        study_versions=spark.read.parquet(f"{out}/import/study_versions.parquet"),
                        version_files=synced.version_files, validation_runs=synced.validation_runs,

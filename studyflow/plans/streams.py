@@ -10,32 +10,36 @@ from studyflow.streaming import jobs
 from studyflow.streaming.sources import blob_stream, listing_stream
 
 
-def incremental_catalog_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def incremental_catalog_sync(spark: SparkSession, root: str, out: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
     """Apply every listing snapshot in order as a stream; summarise the final catalog."""
     out = out or run_folder(spark, "incremental-sync")
     t = Tables(spark, root)
     initial = Catalog.read(spark, root)
-    tracker = jobs.incremental_catalog_sync(listing_stream(spark, root, "listing_snapshots.parquet"), t.blobs,
+    tracker = jobs.incremental_catalog_sync(listing_stream(spark, root, max_files), t.blobs,
                                             initial, f"{out}/state", f"{out}/checkpoint")
     final, _ = tracker.catalog()
     return jobs.sync_outcome(initial, final)
 
 
-def streaming_new_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def streaming_new_versions(spark: SparkSession, root: str, out: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
     out = out or run_folder(spark, "new-versions-stream")
     t = Tables(spark, root)
-    return jobs.streaming_new_versions(listing_stream(spark, root, "listing_snapshots.parquet"), t.orgs,
+    return jobs.streaming_new_versions(listing_stream(spark, root, max_files), t.orgs,
                                        t.studies, t.study_versions, f"{out}/emitted", f"{out}/checkpoint")
 
 
-def streaming_blob_verify(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def streaming_blob_verify(spark: SparkSession, root: str, out: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
     out = out or run_folder(spark, "blob-verify-stream")
-    return jobs.streaming_blob_verify(blob_stream(spark, root, "blobs.parquet"), out, f"{out}/checkpoint")
+    return jobs.streaming_blob_verify(blob_stream(spark, root, max_files), out, f"{out}/checkpoint")
 
 
-def streaming_listing_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def streaming_listing_dedup(spark: SparkSession, root: str, out: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
     out = out or run_folder(spark, "listing-dedup-stream")
-    return jobs.streaming_listing_dedup(listing_stream(spark, root, "listing_snapshots.parquet"), out,
+    return jobs.streaming_listing_dedup(listing_stream(spark, root, max_files), out,
                                         f"{out}/checkpoint")
 
 

@@ -75,6 +75,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def committed_folders(spark: SparkSession, base: str) -> list[str]:
     """Sub-folders of ``base`` whose write committed (they hold ``_SUCCESS``), sorted by name.
 

@@ -89,6 +89,10 @@ def good_contents(blobs, wanted: DataFrame | None = None) -> DataFrame:
             .dropDuplicates(["content_hash"]))
 
 
+#: What tells the state of a written store; also valid for one without blobs.
+STORE_STATE = "content_hash string, copies bigint, state string"
+
+
 def store_blobs(blobs: DataFrame, out: str) -> DataFrame:
     """Write each verified hash once to ``out/state=good`` and every corrupt copy to
     ``out/state=corrupt``; return the per-hash status.
@@ -109,7 +113,7 @@ def store_blobs(blobs: DataFrame, out: str) -> DataFrame:
      .withColumn("state", F.when(F.col("_ok"), "good").otherwise("corrupt"))
      .drop("_key", "_ok")
      .write.mode("errorifexists").partitionBy("state").parquet(out))
-    stored = blobs.sparkSession.read.parquet(out).select("content_hash", "copies", "state")
+    stored = blobs.sparkSession.read.schema(STORE_STATE).parquet(out)
     return (stored.groupBy("content_hash")
             .agg(F.sum(F.when(F.col("state") == "good", F.col("copies")).otherwise(0)).alias("good_copies"),
                  F.sum(F.when(F.col("state") == "corrupt", F.col("copies")).otherwise(0)).alias("bad_copies"))

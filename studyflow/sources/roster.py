@@ -19,6 +19,7 @@ def read_roster(spark: SparkSession, path: str, header_map: dict[str, str] | Non
     read's partition and row positions, then numbered from ``first_row`` (the row below
     the header). The file is read as one unsplit input so positions follow the sheet."""
     raw = (spark.read.option("header", True).option("multiLine", True).option("inferSchema", False)
+           .option("escape", '"')
            .csv(path))
     names = [(header_map or {}).get(c, c) for c in raw.columns]
     typed = raw.select(*[F.col(f"`{c}`").cast(T.StringType()).alias(n) for c, n in zip(raw.columns, names)])
@@ -31,4 +32,5 @@ def write_roster(roster: DataFrame, path: str, header_map: dict[str, str] | None
     """Write the sheet back as CSV in row order, with its original headers."""
     back = {v: k for k, v in (header_map or {}).items()}
     cols = [F.col(c).alias(back.get(c, c)) for c in roster.columns if c != "row_no"]
-    roster.orderBy("row_no").select(*cols).coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    roster.orderBy("row_no").select(*cols).coalesce(1).write.mode("errorifexists").option("header", True) \
+        .option("escape", '"').csv(path)

@@ -11,7 +11,8 @@ from studyflow.functions.hashing import block_hash
 from studyflow.operators import catalog as cat
 from studyflow.operators.reports import export_json, study_status, version_history
 from studyflow.operators.snapshots import snapshot_fingerprints
-from studyflow.session import committed_folders, path_exists
+from studyflow.schemas import LISTING
+from studyflow.session import committed_folders
 from studyflow.sources.tables import Catalog
 
 ACCESS_SCHEMA = "id bigint, study_id bigint, content_hash string"
@@ -23,42 +24,57 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return writer.start()
 
 
+class Pages:
+    """The listing pages of all micro-batches so far, one committed folder each."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def add(self, batch: DataFrame, epoch: int) -> list[int]:
+        """Keep a micro-batch, once; return its snapshot ids."""
+        if not _committed_once(self.spark, self.folder, epoch):
+            (batch.select(LISTING.names).sortWithinPartitions("snapshot_id")
+             .write.parquet(f"{self.folder}/epoch={epoch:012d}/{uuid.uuid4().hex[:12]}"))
+        own = committed_folders(self.spark, f"{self.folder}/epoch={epoch:012d}")[0]
+        return [r[0] for r in self.spark.read.schema(LISTING).parquet(own).select("snapshot_id").distinct().collect()]
+
+    def all(self) -> DataFrame:
+        return _read_committed(self.spark, self.folder, LISTING)
+
+
 class CatalogState:
     """Catalog after each applied snapshot: ``<state>/snapshot=<k>/<attempt>``.
 
-    A snapshot counts as applied once its ``applied/snapshot=<k>`` marker is committed,
-    so an interrupted application is simply redone in a fresh attempt folder."""
+    A snapshot counts as applied for a micro-batch once its marker
+    ``applied/snapshot=<k>-epoch=<e>`` is committed, so an interrupted application is simply
+    redone in a fresh attempt folder. The marker of the last micro-batch holds."""
 
     def __init__(self, spark: SparkSession, state: str, initial: Catalog,
                  initial_access: DataFrame | None = None):
         self.spark, self.state, self.initial = spark, state.rstrip("/"), initial
         self.initial_access = initial_access
 
-    def _marker(self, k: int) -> str:
-        return f"{self.state}/applied/snapshot={k:012d}"
-
-    def applied(self, k: int) -> bool:
-        return path_exists(self.spark, f"{self._marker(k)}/_SUCCESS")
-
-    def latest(self) -> tuple[int | None, str | None]:
-        marks = committed_folders(self.spark, f"{self.state}/applied")
+    def applied(self) -> dict[int, tuple[int, str]]:
+        """Per snapshot, the last micro-batch that applied it, and the marker."""
+        out = {}
+        for mark in committed_folders(self.spark, f"{self.state}/applied"):
+            k, epoch = (int(x.rsplit("=", 1)[1]) for x in mark.rsplit("/", 1)[1].split("-"))
+            out[k] = max(out.get(k, (-1, "")), (epoch, mark))
+        return out
+
+    def catalog(self, before: int | None = None) -> tuple[Catalog, DataFrame]:
+        """The catalog after the newest snapshot, or after the newest one older than ``before``."""
+        marks = {k: m for k, (_, m) in self.applied().items() if before is None or k < before}
         if not marks:
-            return None, None
-        last = marks[-1]
-        folder = self.spark.read.text(last).first()[0]
-        return int(last.rsplit("=", 1)[1]), folder
-
-    def catalog(self) -> tuple[Catalog, DataFrame]:
-        _, folder = self.latest()
-        if folder is None:
             access = self.initial_access
             if access is None:
                 access = self.spark.createDataFrame([], ACCESS_SCHEMA)
             return self.initial, access
+        folder = self.spark.read.text(marks[max(marks)]).first()[0]
         return Catalog.read(self.spark, folder), self.spark.read.parquet(f"{folder}/study_access.parquet")
 
-    def apply(self, k: int, rows: DataFrame, blobs: DataFrame) -> None:
-        current, access = self.catalog()
+    def apply(self, k: int, epoch: int, rows: DataFrame, blobs: DataFrame) -> None:
+        current, access = self.catalog(before=k)
         result = cat.sync(rows, blobs, current, access)
         folder = f"{self.state}/snapshot={k:012d}/{uuid.uuid4().hex[:12]}"
         result.study_access.write.mode("errorifexists").parquet(f"{folder}/study_access.parquet")
@@ -67,24 +83,26 @@ class CatalogState:
         export_json(study_status(written.orgs, written.studies, written.study_versions), f"{folder}/reports/status")
         export_json(version_history(written.study_versions, written.validation_runs, written.import_runs),
                     f"{folder}/reports/history")
-        self.spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.text(self._marker(k))
+        self.spark.createDataFrame([(folder,)], "folder string").coalesce(1) \
+            .write.text(f"{self.state}/applied/snapshot={k:012d}-epoch={epoch:012d}")
 
 
 def incremental_catalog_sync(listing: DataFrame, blobs: DataFrame, initial: Catalog, state: str,
                              checkpoint: str, initial_access: DataFrame | None = None) -> CatalogState:
-    """Apply each complete listing snapshot in ascending snapshot id, one at a time.
+    """Apply each listing snapshot in ascending snapshot id, one at a time.
 
-    Late pages belong to their snapshot (order is by id, not ``listed_at``). Each
-    micro-batch groups its rows by snapshot; a snapshot already applied is skipped, so
-    replays change nothing. Each snapshot must arrive whole within one micro-batch, as it
-    does when every listing is its own file."""
+    Late pages belong to their snapshot (order is by id, not ``listed_at``). When pages of a
+    snapshot arrive after it was applied, it is applied again with all its pages, from the
+    catalog before it, and so are the snapshots after it. Replays change nothing."""
     tracker = CatalogState(listing.sparkSession, state, initial, initial_access)
+    pages = Pages(listing.sparkSession, f"{tracker.state}/pages")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        ids = [r[0] for r in batch.select("snapshot_id").distinct().orderBy("snapshot_id").collect()]
-        for k in ids:
-            if not tracker.applied(k):
-                tracker.apply(k, batch.filter(F.col("snapshot_id") == k), blobs)
+        new = pages.add(batch, epoch)
+        done = tracker.applied()
+        for k in sorted(set(new) | set(done)):
+            if new and k >= min(new) and done.get(k, (-1, ""))[0] < epoch:
+                tracker.apply(k, epoch, pages.all().filter(F.col("snapshot_id") == k), blobs)
 
     _run(listing, handle, checkpoint).awaitTermination()
     return tracker
@@ -128,7 +146,7 @@ def committed_folders_all(spark: SparkSession, base: str) -> list[str]:
     return out
 
 
-NEW_VERSION_SCHEMA = "org_name string, study_name string, fingerprint string, first_snapshot bigint"
+FINGERPRINT_SCHEMA = "epoch bigint, snapshot_id bigint, org_name string, study_name string, fingerprint string"
 
 
 def streaming_new_versions(listing: DataFrame, orgs: DataFrame, studies: DataFrame, versions: DataFrame,
@@ -136,26 +154,27 @@ def streaming_new_versions(listing: DataFrame, orgs: DataFrame, studies: DataFra
     """Emit each study fingerprint never seen before, with the snapshot introducing it.
 
     Seen means: an existing version of the study (matched by exact names) or an earlier
-    emission. Every micro-batch writes its emissions to its own committed folder; a
-    replayed batch finds its folder committed and emits nothing twice."""
+    snapshot. A snapshot whose pages come in several micro-batches is fingerprinted again with
+    all of them, and its last fingerprints hold. Replayed batches write nothing twice."""
     spark = listing.sparkSession
     known = cat.known_studies(orgs, studies, lowest_org=True).select("study_id", "org_name", "study_name")
     existing = (versions.select("study_id", F.col("aggregate_hash").alias("fingerprint"))
                 .join(known, "study_id").select("org_name", "study_name", "fingerprint"))
+    pages = Pages(spark, f"{out}/pages")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _committed_once(spark, out, epoch):
-            return
-        emitted = _read_committed(spark, out, NEW_VERSION_SCHEMA).select("org_name", "study_name", "fingerprint")
-        fresh = (snapshot_fingerprints(batch)
-                 .join(existing, ["org_name", "study_name", "fingerprint"], "left_anti")
-                 .join(emitted, ["org_name", "study_name", "fingerprint"], "left_anti")
-                 .groupBy("org_name", "study_name", "fingerprint")
-                 .agg(F.min("snapshot_id").alias("first_snapshot")))
-        fresh.write.parquet(f"{out}/epoch={epoch:012d}/{uuid.uuid4().hex[:12]}")
+        new = pages.add(batch, epoch)
+        if new and not _committed_once(spark, f"{out}/prints", epoch):
+            rows = snapshot_fingerprints(pages.all().filter(F.col("snapshot_id").isin(new)))
+            (rows.select(F.lit(epoch).cast("bigint").alias("epoch"), "snapshot_id", "org_name", "study_name",
+                         "fingerprint").write.parquet(f"{out}/prints/epoch={epoch:012d}/{uuid.uuid4().hex[:12]}"))
 
     _run(listing, handle, checkpoint).awaitTermination()
-    return _read_committed(spark, out, NEW_VERSION_SCHEMA)
+    prints = _read_committed(spark, f"{out}/prints", FINGERPRINT_SCHEMA)
+    last = prints.groupBy("snapshot_id").agg(F.max("epoch").alias("epoch"))
+    return (prints.join(last, ["snapshot_id", "epoch"])
+            .join(existing, ["org_name", "study_name", "fingerprint"], "left_anti")
+            .groupBy("org_name", "study_name", "fingerprint").agg(F.min("snapshot_id").alias("first_snapshot")))
 
 
 def _latest_complete(spark: SparkSession, out: str, schema: str) -> DataFrame:
