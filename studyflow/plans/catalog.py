@@ -108,6 +108,15 @@ def verify_blobs(spark: SparkSession, root: str, out: str | None = None) -> Data
     return blob_ops.store_blobs(Tables(spark, root).blobs, out)
 
 
+def blob_store_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Index the stored blobs, add the newest fetch batch, and return the index."""
+    t = Tables(spark, root)
+    out = out or run_folder(spark, "blob-index")
+    blob_ops.add_to_index(t.blobs, out)
+    blob_ops.add_to_index(t.fetched_blobs, out)
+    return blob_ops.read_index(spark, out)
+
+
 def write_sync(result: ops.SyncResult, blobs: DataFrame, rows: DataFrame, out: str) -> None:
     """Persist a sync: rejects, the verified needed blobs, the fetch list, the next catalog
     and both dashboard reports, each below ``out``; the catalog's marker is written last

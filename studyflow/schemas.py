@@ -90,6 +90,10 @@ CANCER_STUDY = T.StructType([
 ])
 
 TABLES: dict[str, T.StructType] = {
+    "fetched_blobs": BLOBS,
+    "loader_outcomes": T.StructType([
+        T.StructField("study_version_id", T.LongType()), T.StructField("status_code", T.IntegerType()),
+        T.StructField("output", T.StringType())]),
     "listing_snapshots": LISTING,
     "blobs": BLOBS,
     "orgs": ORGS,

@@ -6,7 +6,7 @@ contents themselves are shuffled only where an operator needs the bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyflow.functions.hashing import block_hash
@@ -118,3 +118,28 @@ def store_blobs(blobs: DataFrame, out: str) -> DataFrame:
             .agg(F.sum(F.when(F.col("state") == "good", F.col("copies")).otherwise(0)).alias("good_copies"),
                  F.sum(F.when(F.col("state") == "corrupt", F.col("copies")).otherwise(0)).alias("bad_copies"))
             .withColumn("status", F.when(F.col("good_copies") > 0, "good").otherwise("corrupt")))
+
+
+INDEX = "content_hash string, verified boolean, size_bytes bigint, prefix string"
+
+
+def add_to_index(blobs: DataFrame, index: str) -> None:
+    """Hash the copies in ``blobs`` once and add what is known of them to the index folder.
+
+    The index is partitioned by the first two characters of the hash. Earlier batches are neither
+    read nor hashed again."""
+    known = (blobs.select("content_hash", (block_hash("content") == F.col("content_hash")).alias("ok"),
+                          F.octet_length("content").cast("bigint").alias("size"))
+             .groupBy("content_hash").agg(F.bool_or("ok").alias("verified"),
+                                          F.max(F.when(F.col("ok"), F.col("size"))).alias("size_bytes"))
+             .withColumn("prefix", F.substring("content_hash", 1, 2)))
+    known.repartition("prefix").write.mode("append").partitionBy("prefix").parquet(index)
+
+
+def read_index(spark: SparkSession, index: str, hashes: list[str] | None = None) -> DataFrame:
+    """One row per hash of the index; with ``hashes``, only their partitions are read."""
+    rows = spark.read.schema(INDEX).parquet(index)
+    if hashes is not None:
+        rows = rows.where(F.col("prefix").isin(sorted({h[:2] for h in hashes})) & F.col("content_hash").isin(hashes))
+    return rows.groupBy("content_hash").agg(F.bool_or("verified").alias("verified"),
+                                            F.max("size_bytes").alias("size_bytes"))
