@@ -34,7 +34,12 @@ def new_studies(spark: SparkSession, root: str, out: str | None = None) -> DataF
     t = Tables(spark, root)
     found = ops.new_studies(_newest_rows(t), t.orgs, t.studies)
     out = out or run_folder(spark, "studies")
-    org_ids = t.orgs.groupBy("org_name").agg(F.min("id").alias("org_id"))
+    # Studies of new orgs need their org's id, so the next orgs are written too.
+    unknown = found.select("org_name").distinct().join(t.orgs, "org_name", "left_anti")
+    (t.orgs.unionByName(assign_ids(unknown, t.orgs, [F.col("org_name")]).select("id", "org_name"))
+     .write.mode("errorifexists").parquet(f"{out}/orgs.parquet"))
+    orgs = spark.read.schema(t.orgs.schema).parquet(f"{out}/orgs.parquet")
+    org_ids = orgs.groupBy("org_name").agg(F.min("id").alias("org_id"))
     placed = found.join(org_ids, "org_name")
     ids = assign_ids(placed, t.studies, [F.col("org_name"), F.col("study_name")])
     (t.studies.unionByName(ids.select("id", "org_id", "study_name", F.lit(True).alias("available")))

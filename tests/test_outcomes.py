@@ -36,3 +36,14 @@ def test_blob_index(spark):
     some = sorted(want)[:3]
     assert {r["content_hash"]: (r["verified"], r["size_bytes"]) for r in read_index(spark, out, some).collect()} == \
         {h: want[h] for h in some}
+
+
+def test_new_studies_are_appended_with_their_new_orgs(spark):
+    root, out = os.path.join(data_root(), "sf0.01"), run_folder(spark, "new-studies-test")
+    found = {(r["org_name"], r["study_name"]) for r in catalog.new_studies(spark, root, out).collect()}
+    orgs = {r["id"]: r["org_name"] for r in spark.read.parquet(f"{out}/orgs.parquet").collect()}
+    before = {r["id"] for r in Tables(spark, root).studies.collect()}
+    after = spark.read.parquet(f"{out}/studies.parquet").collect()
+    added = [r for r in after if r["id"] not in before]
+    assert {(orgs[r["org_id"]], r["study_name"]) for r in added} == found and len(added) == len(found) > 0
+    assert min(r["id"] for r in added) > max(before) and all(r["available"] for r in added)
