@@ -19,7 +19,7 @@ from studyflow.operators.fingerprints import fingerprints
 from studyflow.operators.ids import assign_ids
 from studyflow.sources.blobs import blob_state, good_contents
 from studyflow.sources.listing import rejected_rows, study_rows
-from studyflow.session import checkpoint_root
+from studyflow.session import stored
 from studyflow.sources.tables import Catalog
 
 STUDY = ["org_name", "study_name"]
@@ -102,7 +102,6 @@ def modified_text(ts) -> F.Column:
 @dataclass
 class SyncResult:
     catalog: Catalog
-    study_access: DataFrame
     summary: DataFrame
     fetch: DataFrame
     rejects: DataFrame
@@ -118,44 +117,58 @@ def blobs_to_fetch(rows: DataFrame, blobs: DataFrame) -> DataFrame:
             .select("content_hash", reason.alias("reason"), "remote_path"))
 
 
-def sync(raw: DataFrame, blobs: DataFrame, catalog: Catalog, study_access: DataFrame | None = None) -> SyncResult:
-    """Apply one complete listing (``raw`` holds one snapshot) to ``catalog``.
-
-    Returns the next catalog, the next access rows, a per-study summary, the hashes to
-    fetch and the rejected listing rows. Nothing is written; see ``write_sync``.
-    """
-    spark = raw.sparkSession
-    if study_access is None:
-        study_access = spark.createDataFrame([], "id bigint, study_id bigint, content_hash string")
-    rows = study_rows(raw)
-    rejects = rejected_rows(raw)
-
-    # Orgs: listed names not yet known.
-    fresh_orgs = (rows.select("org_name").distinct()
-                  .join(catalog.orgs.select("org_name"), "org_name", "left_anti"))
-    next_orgs = catalog.orgs.unionByName(
-        assign_ids(fresh_orgs, catalog.orgs, [F.col("org_name")]).select("id", "org_name"))
+def register_studies(rows: DataFrame, orgs: DataFrame, studies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The next orgs and studies: unseen ones of the listing are added, studies as available;
+    known ones follow the listing."""
+    fresh_orgs = rows.select("org_name").distinct().join(orgs.select("org_name"), "org_name", "left_anti")
+    next_orgs = orgs.unionByName(assign_ids(fresh_orgs, orgs, [F.col("org_name")]).select("id", "org_name"))
 
-    # Studies: unseen (org, study) pairs become available; known ones follow the listing.
     resolved = next_orgs.groupBy("org_name").agg(F.min("id").alias("org_id"))
-    avail = study_availability(rows, catalog.orgs, catalog.studies)
-    known = known_studies(catalog.orgs, catalog.studies, lowest_org=True).select("study_id", *STUDY)
+    avail = study_availability(rows, orgs, studies)
+    known = known_studies(orgs, studies, lowest_org=True).select("study_id", *STUDY)
     fresh_studies = (rows.select(*STUDY).distinct().join(known, STUDY, "left_anti")
                      .join(resolved, "org_name"))
-    fresh_ids = assign_ids(fresh_studies, catalog.studies, [F.col("org_name"), F.col("study_name")])
-    updated = (catalog.studies.join(avail.select(F.col("study_id").alias("id"), "available_after"), "id", "left")
+    fresh_ids = assign_ids(fresh_studies, studies, [F.col("org_name"), F.col("study_name")])
+    updated = (studies.join(avail.select(F.col("study_id").alias("id"), "available_after"), "id", "left")
                .select("id", "org_id", "study_name",
                        F.coalesce(F.col("available_after"), F.col("available")).alias("available")))
-    next_studies = updated.unionByName(
+    return next_orgs, updated.unionByName(
         fresh_ids.select("id", "org_id", "study_name", F.lit(True).alias("available")))
 
+
+def new_access_rows(rows: DataFrame, blobs, orgs: DataFrame, studies: DataFrame,
+                    study_access: DataFrame) -> DataFrame:
+    """Rows (id, study_id, content_hash) for valid access lists of the listing that their study
+    has not recorded yet, whether or not it has a new version.
+
+    Studies that share org and study name are one. Ids ascend with the hash within a study."""
+    named = known_studies(orgs, studies).select("study_id", *STUDY)
+    listed = rows.filter(is_access_file("file_path")).select(*STUDY, "content_hash").distinct()
+    valid = validity(good_contents(blobs, listed)).filter(F.col("bad_lines") == 0).select("content_hash")
+    recorded = study_access.join(named, "study_id").select(*STUDY, "content_hash")
+    fresh = stored(listed.join(valid, "content_hash", "left_semi")
+                   .join(recorded, [*STUDY, "content_hash"], "left_anti")
+                   .join(named.groupBy(*STUDY).agg(F.min("study_id").alias("study_id")), STUDY), "access-rows")
+    return (assign_ids(fresh, study_access, [F.col("study_id"), F.col("content_hash")])
+            .select("id", "study_id", "content_hash"))
+
+
+def sync(raw: DataFrame, blobs: DataFrame, catalog: Catalog, texts=None) -> SyncResult:
+    """Apply one complete listing (``raw`` holds one snapshot) to ``catalog``.
+
+    Returns the next catalog, a per-study summary, the hashes to fetch and the rejected
+    listing rows; see ``write_sync``. ``texts`` may carry the access lists already verified.
+    """
+    rows = study_rows(raw)
+    rejects = rejected_rows(raw)
+    next_orgs, next_studies = register_studies(rows, catalog.orgs, catalog.studies)
+
     # Versions: one per listed study whose fingerprint it never had.
     next_known = known_studies(next_orgs, next_studies, lowest_org=True).select("study_id", *STUDY)
     # The fingerprint pass is the costliest step; it is computed once and its lineage cut,
     # since the versions, manifests and summary all depend on it.
-    checkpoint_root(spark)
-    fp = (listed_fingerprints(rows).select(*STUDY, F.col("fingerprint").alias("aggregate_hash"))
-          .checkpoint(eager=True))
+    fp = stored(listed_fingerprints(rows).select(*STUDY, F.col("fingerprint").alias("aggregate_hash")),
+                "fingerprints")
     fresh_versions = (fp.join(next_known, STUDY)
                       .join(catalog.study_versions.select("study_id", "aggregate_hash"),
                             ["study_id", "aggregate_hash"], "left_anti"))
@@ -171,15 +184,8 @@ def sync(raw: DataFrame, blobs: DataFrame, catalog: Catalog, study_access: DataF
                         modified_text("modified").alias("file_modified_date")))
     next_files = catalog.version_files.unionByName(manifest)
 
-    # Access rows: valid access lists not yet recorded for the study, version or not.
-    access_files = (rows.filter(is_access_file("file_path")).select(*STUDY, "content_hash").distinct()
-                    .join(next_known, STUDY))
-    valid = validity(good_contents(blobs, access_files)).filter(F.col("bad_lines") == 0).select("content_hash")
-    fresh_access = (access_files.join(valid, "content_hash", "left_semi")
-                    .join(study_access.select("study_id", "content_hash"), ["study_id", "content_hash"], "left_anti"))
-    next_access = study_access.unionByName(
-        assign_ids(fresh_access.select("study_id", "content_hash"), study_access,
-                   [F.col("study_id"), F.col("content_hash")]).select("id", "study_id", "content_hash"))
+    next_access = catalog.study_access.unionByName(new_access_rows(
+        rows, blobs if texts is None else texts, next_orgs, next_studies, catalog.study_access))
 
     newest = (next_versions.groupBy("study_id").agg(F.max_by("aggregate_hash", "id").alias("newest_hash")))
     flagged = version_ids.select("study_id", F.lit(True).alias("new_version"))
@@ -190,8 +196,8 @@ def sync(raw: DataFrame, blobs: DataFrame, catalog: Catalog, study_access: DataF
 
     next_catalog = Catalog(orgs=next_orgs, studies=next_studies, study_versions=next_versions,
                            version_files=next_files, validation_runs=catalog.validation_runs,
-                           import_runs=catalog.import_runs)
-    return SyncResult(next_catalog, next_access, summary, blobs_to_fetch(rows, blobs), rejects)
+                           import_runs=catalog.import_runs, study_access=next_access)
+    return SyncResult(next_catalog, summary, blobs_to_fetch(rows, blobs), rejects)
 
 
 def fetch_backlog_by_org(rows: DataFrame, blobs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studyflow.session import checkpoint_root
+from studyflow.session import stored
 
 
 def ordinal(df: DataFrame, order: list[Column], name: str = "position",
@@ -20,16 +20,10 @@ def ordinal(df: DataFrame, order: list[Column], name: str = "position",
 
     ``order`` must be a total order for the numbering to repeat across runs.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    # Evaluated once: range sampling and the shuffle both read the checkpoint.
-    df = df.checkpoint(eager=True)
-    parts = max(spark.sparkContext.defaultParallelism, 1)
-    numbered = (df.repartitionByRange(parts, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_row", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    # Adaptive execution sets the number of partitions by the size of the rows.
+    numbered = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                      .withColumn("_part", F.spark_partition_id())
+                      .withColumn("_row", F.monotonically_increasing_id()), "positions")
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     # One row per partition: the cumulative count is over a bounded, tiny table.
     offsets = counts.withColumn(

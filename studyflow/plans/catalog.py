@@ -138,7 +138,6 @@ def write_sync(result: ops.SyncResult, blobs: DataFrame, rows: DataFrame, out: s
     (wanted.join(stored, "content_hash", "left").filter(~F.coalesce(F.col("_good"), F.lit(False)))
      .select("content_hash", reason.alias("reason"), "remote_path")
      .write.mode("errorifexists").parquet(f"{out}/to_fetch"))
-    result.study_access.write.mode("errorifexists").parquet(f"{out}/catalog/study_access.parquet")
     result.catalog.write(f"{out}/catalog")
 
 

@@ -18,8 +18,7 @@ def incremental_catalog_sync(spark: SparkSession, root: str, out: str | None = N
     initial = Catalog.read(spark, root)
     tracker = jobs.incremental_catalog_sync(listing_stream(spark, root, max_files), t.blobs,
                                             initial, f"{out}/state", f"{out}/checkpoint")
-    final, _ = tracker.catalog()
-    return jobs.sync_outcome(initial, final)
+    return jobs.sync_outcome(initial, tracker.catalog())
 
 
 def streaming_new_versions(spark: SparkSession, root: str, out: str | None = None,

@@ -89,6 +89,12 @@ CANCER_STUDY = T.StructType([
     T.StructField("import_date", T.TimestampType()),
 ])
 
+STUDY_ACCESS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("study_id", T.LongType()),
+    T.StructField("content_hash", T.StringType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "fetched_blobs": BLOBS,
     "loader_outcomes": T.StructType([
@@ -96,6 +102,7 @@ TABLES: dict[str, T.StructType] = {
         T.StructField("output", T.StringType())]),
     "listing_snapshots": LISTING,
     "blobs": BLOBS,
+    "study_access": STUDY_ACCESS,
     "orgs": ORGS,
     "studies": STUDIES,
     "study_versions": STUDY_VERSIONS,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyflow.functions.hashing import block_hash
+from studyflow.session import stored
 
 
 def checked_copies(blobs: DataFrame) -> DataFrame:
@@ -53,21 +54,17 @@ class VerifiedContents:
 def verified_texts(blobs: DataFrame, *wanted: DataFrame) -> VerifiedContents:
     """Read the store once for every hash in ``wanted`` and keep the verified contents.
 
-    The slice holds only the requested (small text) files; it is checkpointed into the
+    The slice holds only the requested (small text) files; it is written to the
     shared folder so later steps read it instead of the store, and only its copies are
     hashed."""
-    from studyflow.session import checkpoint_root
-
     hashes = wanted[0].select("content_hash")
     for w in wanted[1:]:
         hashes = hashes.unionByName(w.select("content_hash"))
-    checkpoint_root(blobs.sparkSession)
     # Selecting first and cutting lineage keeps the optimizer from pushing the hash check
     # below the join: only the requested copies are hashed, not the whole store.
-    selected = (blobs.select("content_hash", "content")
-                .join(hashes.distinct(), "content_hash", "left_semi")
-                .checkpoint(eager=True))
-    return VerifiedContents(good_contents(selected).checkpoint(eager=True))
+    selected = stored(blobs.select("content_hash", "content")
+                      .join(hashes.distinct(), "content_hash", "left_semi"), "selected-texts")
+    return VerifiedContents(stored(good_contents(selected), "verified-texts"))
 
 
 def good_contents(blobs, wanted: DataFrame | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from studyflow.schemas import TABLES
+from studyflow.session import path_exists
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,13 +18,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """Lazy access to every table below one folder: ``Tables(spark, root).studies``.
 
-    ``overrides`` replaces some tables by given DataFrames, such as the next catalog a
-    previous step wrote."""
+    ``state`` is the folder where an earlier run wrote its next tables; those found there
+    replace the ones below ``root``, so that a job continues from its last run. ``overrides``
+    replaces some tables by given DataFrames, such as the catalog a previous step wrote."""
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None,
+                 state: str | None = None):
         self.spark = spark
         self.root = root
         self.overrides = dict(overrides or {})
+        if state:
+            written = {n: read_table(spark, state, n) for n in TABLES if path_exists(spark, f"{state}/{n}.parquet")}
+            if not written:
+                raise FileNotFoundError(f"no tables below {state}")
+            self.overrides = {**written, **self.overrides}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in ("spark", "root", "overrides"):
@@ -41,7 +49,7 @@ class Tables:
 
 @dataclass
 class Catalog:
-    """The catalog state: the six tables a sync reads and writes."""
+    """The catalog state: the tables a sync or an import reads and writes."""
 
     orgs: DataFrame
     studies: DataFrame
@@ -49,11 +57,16 @@ class Catalog:
     version_files: DataFrame
     validation_runs: DataFrame
     import_runs: DataFrame
+    study_access: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Catalog":
         return cls(**{f.name: read_table(spark, root, f.name) for f in fields(cls)})
 
+    @classmethod
+    def of(cls, t: Tables) -> "Catalog":
+        return cls(**{f.name: getattr(t, f.name) for f in fields(cls)})
+
     def write(self, path: str) -> None:
         """Write every table below ``path``; the ``_CATALOG_COMPLETE`` marker is written last."""
         for f in fields(self):

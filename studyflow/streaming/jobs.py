@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from studyflow.functions.hashing import block_hash
 from studyflow.operators import catalog as cat
+from studyflow.operators.access import listed_access_hashes
 from studyflow.operators.reports import export_json, study_status, version_history
 from studyflow.operators.snapshots import snapshot_fingerprints
 from studyflow.schemas import LISTING
 from studyflow.session import committed_folders
+from studyflow.sources.blobs import verified_texts
 from studyflow.sources.tables import Catalog
 
-ACCESS_SCHEMA = "id bigint, study_id bigint, content_hash string"
-
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -49,10 +49,8 @@ class CatalogState:
     ``applied/snapshot=<k>-epoch=<e>`` is committed, so an interrupted application is simply
     redone in a fresh attempt folder. The marker of the last micro-batch holds."""
 
-    def __init__(self, spark: SparkSession, state: str, initial: Catalog,
-                 initial_access: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, state: str, initial: Catalog):
         self.spark, self.state, self.initial = spark, state.rstrip("/"), initial
-        self.initial_access = initial_access
 
     def applied(self) -> dict[int, tuple[int, str]]:
         """Per snapshot, the last micro-batch that applied it, and the marker."""
@@ -62,22 +60,16 @@ class CatalogState:
             out[k] = max(out.get(k, (-1, "")), (epoch, mark))
         return out
 
-    def catalog(self, before: int | None = None) -> tuple[Catalog, DataFrame]:
+    def catalog(self, before: int | None = None) -> Catalog:
         """The catalog after the newest snapshot, or after the newest one older than ``before``."""
         marks = {k: m for k, (_, m) in self.applied().items() if before is None or k < before}
         if not marks:
-            access = self.initial_access
-            if access is None:
-                access = self.spark.createDataFrame([], ACCESS_SCHEMA)
-            return self.initial, access
-        folder = self.spark.read.text(marks[max(marks)]).first()[0]
-        return Catalog.read(self.spark, folder), self.spark.read.parquet(f"{folder}/study_access.parquet")
-
-    def apply(self, k: int, epoch: int, rows: DataFrame, blobs: DataFrame) -> None:
-        current, access = self.catalog(before=k)
-        result = cat.sync(rows, blobs, current, access)
+            return self.initial
+        return Catalog.read(self.spark, self.spark.read.text(marks[max(marks)]).first()[0])
+
+    def apply(self, k: int, epoch: int, rows: DataFrame, blobs: DataFrame, texts) -> None:
+        result = cat.sync(rows, blobs, self.catalog(before=k), texts)
         folder = f"{self.state}/snapshot={k:012d}/{uuid.uuid4().hex[:12]}"
-        result.study_access.write.mode("errorifexists").parquet(f"{folder}/study_access.parquet")
         result.catalog.write(folder)
         written = Catalog.read(self.spark, folder)
         export_json(study_status(written.orgs, written.studies, written.study_versions), f"{folder}/reports/status")
@@ -88,21 +80,25 @@ class CatalogState:
 
 
 def incremental_catalog_sync(listing: DataFrame, blobs: DataFrame, initial: Catalog, state: str,
-                             checkpoint: str, initial_access: DataFrame | None = None) -> CatalogState:
+                             checkpoint: str) -> CatalogState:
     """Apply each listing snapshot in ascending snapshot id, one at a time.
 
     Late pages belong to their snapshot (order is by id, not ``listed_at``). When pages of a
     snapshot arrive after it was applied, it is applied again with all its pages, from the
     catalog before it, and so are the snapshots after it. Replays change nothing."""
-    tracker = CatalogState(listing.sparkSession, state, initial, initial_access)
+    tracker = CatalogState(listing.sparkSession, state, initial)
     pages = Pages(listing.sparkSession, f"{tracker.state}/pages")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         new = pages.add(batch, epoch)
         done = tracker.applied()
-        for k in sorted(set(new) | set(done)):
-            if new and k >= min(new) and done.get(k, (-1, ""))[0] < epoch:
-                tracker.apply(k, epoch, pages.all().filter(F.col("snapshot_id") == k), blobs)
+        due = [k for k in sorted(set(new) | set(done))
+               if new and k >= min(new) and done.get(k, (-1, ""))[0] < epoch]
+        if due:
+            listed = pages.all().filter(F.col("snapshot_id") >= due[0])
+            texts = verified_texts(blobs, listed_access_hashes(listed))
+            for k in due:
+                tracker.apply(k, epoch, listed.filter(F.col("snapshot_id") == k), blobs, texts)
 
     _run(listing, handle, checkpoint).awaitTermination()
     return tracker

@@ -48,7 +48,8 @@ def odd_dir() -> str:
 
 
 TABLE_NAMES = ["listing_snapshots", "blobs", "orgs", "studies", "study_versions", "version_files",
-               "validation_runs", "import_runs", "roster", "portal_users", "authorities", "cancer_study", "loader_outcomes", "fetched_blobs"]
+               "validation_runs", "import_runs", "roster", "portal_users", "authorities", "cancer_study", "loader_outcomes",
+               "fetched_blobs", "study_access"]
 
 
 def duckdb_frame(root: str, sql: str):

@@ -44,7 +44,8 @@ def test_folder_tables_and_late_pages(spark, split_root, query):
 
 def test_the_catalog_takes_late_pages_into_their_snapshot(spark, split_root):
     whole, late = run_folder(spark, "whole-listing"), run_folder(spark, "late-listing")
-    for name in ("blobs", "orgs", "studies", "study_versions", "version_files", "validation_runs", "import_runs"):
+    for name in ("blobs", "orgs", "studies", "study_versions", "version_files", "validation_runs", "import_runs",
+                 "study_access"):
         for root in (whole, late):
             spark.read.parquet(f"{split_root}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
     pages = spark.read.parquet(f"{split_root}/listing_snapshots.parquet").where("snapshot_id <= 2")

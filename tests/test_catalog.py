@@ -54,12 +54,10 @@ def test_catalog_sync_matches_sql_and_rerun_adds_nothing(spark, root_name):
 
     t = Tables(spark, root)
     after = Catalog.read(spark, f"{out}/catalog")
-    access = spark.read.parquet(f"{out}/catalog/study_access.parquet")
-    again = ops.sync(newest(t.listing_snapshots), t.blobs, after, access)
+    again = ops.sync(newest(t.listing_snapshots), t.blobs, after)
     assert again.summary.filter(F.col("new_version")).count() == 0
-    for name in ("orgs", "studies", "study_versions", "version_files"):
+    for name in ("orgs", "studies", "study_versions", "version_files", "study_access"):
         assert getattr(again.catalog, name).count() == getattr(after, name).count()
-    assert again.study_access.count() == access.count()
     ids = after.study_versions.select("id")
     assert ids.count() == ids.distinct().count()
     studies = after.studies

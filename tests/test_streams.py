@@ -55,15 +55,13 @@ def test_incremental_sync_equals_repeated_batch_syncs(spark):
     root = os.path.join(data_root(), "sf0.001")
     t = Tables(spark, root)
     initial = Catalog.read(spark, root)
-    current, access = initial, None
+    current = initial
     ids = [r[0] for r in t.listing_snapshots.select("snapshot_id").distinct().orderBy("snapshot_id").collect()]
     for k in ids:
-        result = ops.sync(t.listing_snapshots.filter(F.col("snapshot_id") == k), t.blobs, current, access)
+        result = ops.sync(t.listing_snapshots.filter(F.col("snapshot_id") == k), t.blobs, current)
         folder = run_folder(spark, "batch-sync")
         result.catalog.write(folder)
-        result.study_access.write.parquet(f"{folder}/study_access.parquet")
         current = Catalog.read(spark, folder)
-        access = spark.read.parquet(f"{folder}/study_access.parquet")
     batch = sorted(map(tuple, sync_outcome(initial, current).collect()))
     stream = sorted(map(tuple, plans.incremental_catalog_sync(spark, root).collect()))
     assert batch == stream

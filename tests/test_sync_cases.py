@@ -29,38 +29,37 @@ def listing(spark, k, files):
 def written(spark, result):
     folder = run_folder(spark, "sync-case")
     result.catalog.write(folder)
-    result.study_access.write.parquet(f"{folder}/study_access.parquet")
-    return Catalog.read(spark, folder), spark.read.parquet(f"{folder}/study_access.parquet")
+    return Catalog.read(spark, folder)
 
 
 def test_sync_sequence(spark):
     empty = Catalog(**{name: spark.createDataFrame([], schemas.TABLES[name])
                        for name in ("orgs", "studies", "study_versions", "version_files", "validation_runs",
-                                    "import_runs")})
+                                    "import_runs", "study_access")})
     blobs = spark.createDataFrame([(block(ACCESS), ACCESS, datetime.datetime(2025, 1, 1))], schemas.BLOBS)
     first = [("/o1/s1/a.txt", A), ("/o1/s2/access.txt", block(ACCESS)), ("/o1/s3/b.txt", B),
              ("/o2/t1/c.txt", C), ("/o1/loose.txt", A)]
     r1 = ops.sync(listing(spark, 1, first), blobs, empty)
     assert [tuple(r) for r in r1.rejects.select("remote_path", "reason").collect()] == [("/o1/loose.txt",
                                                                                        "no_study_path")]
-    c1, access1 = written(spark, r1)
+    c1 = written(spark, r1)
     s1 = {r.study_name: r for r in r1.summary.collect()}
     assert set(s1) == {"s1", "s2", "s3", "t1"} and all(r.new_version and r.available for r in s1.values())
     assert s1["s2"].newest_hash == hashlib.sha256(b"").hexdigest()
-    assert access1.count() == 1
+    assert c1.study_access.count() == 1
 
     second = [("/o1/s1/a.txt", B), ("/o1/s2/access.txt", block(ACCESS))]
-    r2 = ops.sync(listing(spark, 2, second), blobs, c1, access1)
-    c2, access2 = written(spark, r2)
+    r2 = ops.sync(listing(spark, 2, second), blobs, c1)
+    c2 = written(spark, r2)
     s2 = {r.study_name: r for r in r2.summary.collect()}
     assert s2["s1"].new_version and s2["s1"].newest_hash == hashlib.sha256(("a.txt" + B).encode()).hexdigest()
     assert not s2["s3"].available and not s2["s3"].new_version
     assert s2["t1"].available
-    assert not s2["s2"].new_version and access2.count() == 1
+    assert not s2["s2"].new_version and c2.study_access.count() == 1
 
     third = [("/o1/s1/a.txt", A), ("/o1/s2/access.txt", block(ACCESS)), ("/o1/s3/b.txt", B)]
-    r3 = ops.sync(listing(spark, 3, third), blobs, c2, access2)
-    c3, _ = written(spark, r3)
+    r3 = ops.sync(listing(spark, 3, third), blobs, c2)
+    c3 = written(spark, r3)
     s3 = {r.study_name: r for r in r3.summary.collect()}
     assert not s3["s1"].new_version
     assert s3["s1"].newest_hash == hashlib.sha256(("a.txt" + B).encode()).hexdigest()
