@@ -73,17 +73,15 @@ def listed_fingerprints(rows: DataFrame) -> DataFrame:
     return fingerprints(rows.select(*STUDY, "file_path", "content_hash"), STUDY)
 
 
-def new_versions(rows: DataFrame, orgs: DataFrame, studies: DataFrame, versions: DataFrame,
-                 lowest_org: bool = False) -> DataFrame:
+def new_versions(rows: DataFrame, orgs: DataFrame, studies: DataFrame, versions: DataFrame) -> DataFrame:
     """Listed studies whose fingerprint none of their versions (of any age) has; studies
-    unknown to the catalog always qualify."""
+    unknown to the catalog always qualify. Studies that share org and study name are one."""
     fp = listed_fingerprints(rows).select(*STUDY, F.col("fingerprint").alias("aggregate_hash"))
-    known = known_studies(orgs, studies, lowest_org).select("study_id", *STUDY)
-    seen = versions.select("study_id", "aggregate_hash")
-    return (fp.join(known, STUDY, "left")
-            .join(seen, ["study_id", "aggregate_hash"], "left_anti")
-            .groupBy(*STUDY, "aggregate_hash")
-            .agg(F.bool_and(F.col("study_id").isNull()).alias("is_new_study"), F.max("study_id").alias("study_id")))
+    known = known_studies(orgs, studies).select("study_id", *STUDY)
+    seen = versions.select("study_id", "aggregate_hash").join(known, "study_id")
+    return (fp.join(seen, [*STUDY, "aggregate_hash"], "left_anti")
+            .join(known.select(*STUDY).distinct().withColumn("_known", F.lit(True)), STUDY, "left")
+            .select(*STUDY, "aggregate_hash", F.col("_known").isNull().alias("is_new_study")))
 
 
 def new_version_manifests(rows: DataFrame, new: DataFrame) -> DataFrame:

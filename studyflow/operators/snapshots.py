@@ -1,9 +1,8 @@
 """Analyses across listing snapshots: file changes, availability runs, content churn,
 storage savings, shared contents, late pages and path conflicts.
 
-All comparisons between consecutive snapshots are equi-joins of per-file states on
-``(org, study, path)`` with the previous snapshot's states shifted by one, so every
-file key is compared independently and no study is ever gathered into one task.
+Comparisons between consecutive snapshots read each file's states in order, after one shuffle
+by path, so every file is compared independently and no study is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -25,24 +24,33 @@ PATH = ["org_name", "study_name", "file_path"]
 
 def file_states(raw: DataFrame) -> DataFrame:
     """Per (snapshot, org, study, path): sorted distinct hashes, the greatest hash and
-    the greatest modified time."""
-    return (study_rows(raw).groupBy(*FILE_KEYS)
+    the greatest modified time, with all snapshots of a path in one partition."""
+    rows = study_rows(raw).select(*FILE_KEYS, "content_hash", "server_modified")
+    return (rows.repartition(*PATH).groupBy(*FILE_KEYS)
             .agg(F.array_sort(F.collect_set("content_hash")).alias("hashes"),
                  F.max("content_hash").alias("top_hash"),
                  F.max("server_modified").alias("modified")))
 
 
 def paired_states(raw: DataFrame) -> DataFrame:
-    """Each file's state at snapshot k beside its state at k-1 (full outer)."""
+    """Each file's state at snapshot k beside its state at k-1; either may be missing.
+
+    Each file's snapshots are read in order within one shuffle by path. A file that is not listed in
+    the next snapshot adds a row there without a present state."""
+    state = ["hashes", "top_hash", "modified"]
+    before = ["prev_hashes", "prev_top", "prev_modified"]
     states = file_states(raw)
-    prev = states.select((F.col("snapshot_id") + 1).alias("snapshot_id"), *PATH,
-                         F.col("hashes").alias("prev_hashes"), F.col("top_hash").alias("prev_top"),
-                         F.col("modified").alias("prev_modified"))
-    bounds = raw.select(F.min("snapshot_id").alias("lo"), F.max("snapshot_id").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    return (states.join(prev, ["snapshot_id", *PATH], "full_outer")
-            .filter(F.col("snapshot_id").between(lo, hi)))
+    in_order = Window.partitionBy(*PATH).orderBy("snapshot_id")
+    k = F.col("snapshot_id")
+    follows = F.lag("snapshot_id").over(in_order) == k - 1
+    marked = states.select("*", *[F.when(follows, F.lag(c).over(in_order)).alias(p) for c, p in zip(state, before)],
+                           F.coalesce(F.lead("snapshot_id").over(in_order) == k + 1, F.lit(False)).alias("_stays"))
+    nothing = [F.lit(None).cast(states.schema[c].dataType).alias(c) for c in state]
+    gone = F.struct((k + 1).alias("snapshot_id"), *nothing, *[F.col(c).alias(p) for c, p in zip(state, before)])
+    rows = F.explode(F.when(F.col("_stays"), F.array(F.struct("snapshot_id", *state, *before)))
+                     .otherwise(F.array(F.struct("snapshot_id", *state, *before), gone)))
+    return (marked.select(*PATH, rows.alias("r")).select("r.*", *PATH)
+            .filter(F.col("snapshot_id") <= raw.select(F.max("snapshot_id")).scalar()))
 
 
 def snapshot_changes(raw: DataFrame) -> DataFrame:
@@ -151,7 +159,7 @@ def late_listing_rows(raw: DataFrame) -> DataFrame:
     nxt = starts.select((F.col("snapshot_id") - 1).alias("snapshot_id"), F.col("_start").alias("_next"))
     late = F.col("_next").isNotNull() & (F.col("listed_at") >= F.col("_next"))
     delay = F.floor((F.unix_micros("listed_at") - F.unix_micros("_next")) / F.lit(1000000)).cast("bigint")
-    return (raw.select("snapshot_id", "listed_at").join(nxt, "snapshot_id", "left")
+    return (raw.select("snapshot_id", "listed_at").join(F.broadcast(nxt), "snapshot_id", "left")
             .groupBy("snapshot_id")
             .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(late, 1)).alias("late_rows"),
                  F.max(F.when(late, delay)).alias("max_delay_seconds")))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from studyflow.operators import catalog as ops
 from studyflow.operators.ids import assign_ids
 from studyflow.operators.reports import export_json, study_status, version_history
-from studyflow.session import run_folder
+from studyflow.plans.access import ACCESS_HISTORY_SQL
+from studyflow.session import run_folder, stored
 from studyflow.sources import blobs as blob_ops
 from studyflow.sources.listing import newest, study_rows
 from studyflow.sources.tables import Catalog, Tables
@@ -52,43 +53,69 @@ def study_availability(spark: SparkSession, root: str) -> DataFrame:
     return ops.study_availability(_newest_rows(t), t.orgs, t.studies)
 
 
-def new_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """New versions of the newest listing; appended to study_versions with new ids and
-    NULL flags (versions of studies not yet in the catalog wait for their study's id)."""
-    t = Tables(spark, root)
-    found = ops.new_versions(_newest_rows(t), t.orgs, t.studies, t.study_versions)
-    out = out or run_folder(spark, "versions")
-    found.write.mode("errorifexists").parquet(f"{out}/new_versions")
-    found = spark.read.parquet(f"{out}/new_versions")
-    known = found.filter(F.col("study_id").isNotNull())
-    ids = assign_ids(known, t.study_versions, [F.col("study_id")])
+def _register_versions(t: Tables, rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """The new versions of a listing, and the same with their ids; writes the next orgs, studies
+    and study_versions, so that versions of new studies have a study to belong to."""
+    found = stored(ops.new_versions(rows, t.orgs, t.studies, t.study_versions), "new-versions")
+    orgs, studies = ops.register_studies(rows, t.orgs, t.studies)
+    orgs.write.mode("errorifexists").parquet(f"{out}/orgs.parquet")
+    studies.write.mode("errorifexists").parquet(f"{out}/studies.parquet")
+    written = Tables(t.spark, out)
+    named = (ops.known_studies(written.orgs, written.studies)
+             .groupBy(*ops.STUDY).agg(F.min("study_id").alias("study_id")))
+    ids = assign_ids(found.join(named, ops.STUDY), t.study_versions, [F.col("study_id")])
     null = F.lit(None).cast("boolean")
     (t.study_versions.unionByName(ids.select("id", "study_id", "aggregate_hash", null.alias("passes_validation"),
                                              null.alias("loads_successfully"), null.alias("currently_loaded")))
      .write.mode("errorifexists").parquet(f"{out}/study_versions.parquet"))
-    return found.select("org_name", "study_name", "aggregate_hash", "is_new_study")
+    return found, ids
+
+
+def new_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """New versions of the newest listing; appended to study_versions with new ids and
+    NULL flags."""
+    t = Tables(spark, root)
+    return _register_versions(t, _newest_rows(t), out or run_folder(spark, "versions"))[0]
 
 
 def new_version_manifests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Files of every new version; appended to version_files keyed by (version, path)."""
-    from studyflow.operators.catalog import modified_text
-
     t = Tables(spark, root)
     rows = _newest_rows(t)
-    found = ops.new_versions(rows, t.orgs, t.studies, t.study_versions)
-    manifests = ops.new_version_manifests(rows, found)
     out = out or run_folder(spark, "manifests")
-    manifests.write.mode("errorifexists").parquet(f"{out}/new_manifests")
-    manifests = spark.read.parquet(f"{out}/new_manifests")
-    ids = assign_ids(found.filter(F.col("study_id").isNotNull()), t.study_versions, [F.col("study_id")])
-    appended = (manifests.join(ids.select(F.col("id").alias("study_version_id"), "org_name", "study_name"),
-                               ["org_name", "study_name"])
+    found, ids = _register_versions(t, rows, out)
+    manifests = stored(ops.new_version_manifests(rows, found), "new-manifests")
+    appended = (manifests.join(ids.select(F.col("id").alias("study_version_id"), *ops.STUDY), ops.STUDY)
                 .select("study_version_id", "content_hash", "file_path",
-                        modified_text("file_modified").alias("file_modified_date")))
+                        ops.modified_text("file_modified").alias("file_modified_date")))
     t.version_files.unionByName(appended).write.mode("errorifexists").parquet(f"{out}/version_files.parquet")
     return manifests
 
 
+def study_access_table(spark: SparkSession, root: str, out: str | None = None,
+                       state: str | list[str] | None = None) -> DataFrame:
+    """Record the newest listing's valid access lists, and tell which list of each study is in force.
+
+    A study's highest id is its list in force, so deleting a list or going back to an older one
+    changes nothing. Writes the next orgs, studies and study_access."""
+    t = Tables(spark, root, state=state)
+    rows = _newest_rows(t)
+    out = out or run_folder(spark, "study-access")
+    orgs, studies = ops.register_studies(rows, t.orgs, t.studies)
+    orgs.write.mode("errorifexists").parquet(f"{out}/orgs.parquet")
+    studies.write.mode("errorifexists").parquet(f"{out}/studies.parquet")
+    written = Tables(spark, out)
+    fresh = stored(ops.new_access_rows(rows, t.blobs, written.orgs, written.studies, t.study_access), "new-access")
+    t.study_access.unionByName(fresh).write.mode("errorifexists").parquet(f"{out}/study_access.parquet")
+    recorded = (t.study_access.withColumn("added", F.lit(False)).unionByName(fresh.withColumn("added", F.lit(True)))
+                .join(ops.known_studies(written.orgs, written.studies).select("study_id", *ops.STUDY), "study_id")
+                .groupBy(*ops.STUDY, "content_hash").agg(F.max(F.struct("id", "study_id", "added")).alias("r"))
+                .select(*ops.STUDY, "content_hash", "r.*"))
+    newest_id = recorded.groupBy(*ops.STUDY).agg(F.max("id").alias("_top"))
+    return (recorded.join(newest_id, ops.STUDY)
+            .withColumn("in_force", F.col("id") == F.col("_top")).drop("_top"))
+
+
 def assign_version_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids for the new versions of the newest listing, above every existing version id."""
     t = Tables(spark, root)
@@ -147,12 +174,14 @@ def refresh_reports(spark: SparkSession, catalog_dir: str, out: str) -> None:
     export_json(version_history(c.study_versions, c.validation_runs, c.import_runs), f"{out}/version_history")
 
 
-def catalog_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply the newest listing to the catalog in ``root``; write the next catalog to a new
-    folder with its reports, and return one summary row per known or listed study."""
-    t = Tables(spark, root)
+def catalog_sync(spark: SparkSession, root: str, out: str | None = None,
+                 state: str | list[str] | None = None) -> DataFrame:
+    """Apply the newest listing to the catalog in ``root``, or to the one that earlier runs left in
+    ``state``; write the next catalog to ``<out>/catalog`` with its reports, and return one summary
+    row per known or listed study."""
+    t = Tables(spark, root, state=state)
     raw = newest(t.listing_snapshots)
-    result = ops.sync(raw, t.blobs, Catalog.read(spark, root))
+    result = ops.sync(raw, t.blobs, Catalog.of(t))
     out = out or run_folder(spark, "catalog-sync")
     write_sync(result, t.blobs, study_rows(raw), out)
     refresh_reports(spark, f"{out}/catalog", f"{out}/reports")
@@ -203,7 +232,8 @@ GROUP BY ALL
 NEW_VERSIONS_SQL = f"""
 SELECT f.org_name, f.study_name, f.aggregate_hash, bool_and(k.study_id IS NULL) AS is_new_study
 FROM ({_FP}) f LEFT JOIN ({_KNOWN}) k USING (org_name, study_name)
-WHERE NOT EXISTS (SELECT 1 FROM study_versions v WHERE v.study_id = k.study_id AND v.aggregate_hash = f.aggregate_hash)
+WHERE (f.org_name, f.study_name, f.aggregate_hash) NOT IN (
+  SELECT (s.org_name, s.study_name, v.aggregate_hash) FROM study_versions v JOIN ({_KNOWN}) s USING (study_id))
 GROUP BY ALL
 """
 
@@ -277,3 +307,11 @@ SELECT po.org_name, count(*) FILTER (WHERE f.reason = 'missing') AS missing,
        count(*) FILTER (WHERE f.reason = 'corrupt') AS corrupt, CAST(sum(po.size) AS BIGINT) AS bytes_to_fetch
 FROM po JOIN f USING (content_hash) GROUP BY po.org_name
 """
+
+#: Which lists are recorded after the newest listing; ids depend on the numbering.
+STUDY_ACCESS_TABLE_SQL = f"""
+WITH h AS (SELECT DISTINCT org_name, study_name, content_hash FROM ({_NEWEST}) n
+           WHERE seg[-1] = 'access.txt' AND content_hash IN (SELECT content_hash FROM ({ACCESS_HISTORY_SQL}) v)),
+old AS (SELECT DISTINCT k.org_name, k.study_name, a.content_hash FROM study_access a JOIN ({_KNOWN}) k USING (study_id))
+SELECT *, false AS added FROM old UNION ALL SELECT *, true FROM (SELECT * FROM h EXCEPT SELECT * FROM old)
+"""

@@ -15,11 +15,17 @@ from studyflow.operators import catalog as cat
 from studyflow.operators import grants, lifecycle, users
 from studyflow.operators.reports import export_json, import_log_blocks, study_status, version_history
 from studyflow.operators.versions import pending_validation
-from studyflow.session import run_folder
+from studyflow.session import path_exists, run_folder
 from studyflow.sources.listing import newest, study_rows
 from studyflow.sources.tables import Catalog, Tables
 
 
+def next_state(spark: SparkSession, out: str) -> list[str]:
+    """The folders that the next run of a cycle takes as ``state``, after one that wrote to ``out``."""
+    folders = [f"{out}/{part}" for part in ("sync/catalog", "import", "resync/catalog", "access")]
+    return [f for f in folders if path_exists(spark, f)]
+
+
 def _sync(t: Tables, catalog: Catalog, out: str) -> Catalog:
     from studyflow.plans.catalog import write_sync
 
@@ -48,6 +54,8 @@ def sync_permissions(t: Tables, c: Catalog, out: str, mode: str = "additive", gr
     nxt.write.mode("errorifexists").parquet(f"{out}/authorities.parquet")
     plan = users.user_sync(t.roster, t.portal_users)
     plan.write.mode("errorifexists").parquet(f"{out}/user_plan")
+    (t.spark.read.parquet(f"{out}/user_plan").select("email", "name", "enabled")
+     .write.mode("errorifexists").parquet(f"{out}/portal_users.parquet"))
     users.roster_processed_marks(t.roster).write.mode("errorifexists").parquet(f"{out}/roster_marks")
     if grant_public:
         held = t.spark.read.parquet(f"{out}/authorities.parquet")
@@ -56,26 +64,27 @@ def sync_permissions(t: Tables, c: Catalog, out: str, mode: str = "additive", gr
 
 
 def auth_sync_cycle(spark: SparkSession, root: str, out: str | None = None, mode: str = "additive",
-                    grant_public: bool = False) -> DataFrame:
+                    grant_public: bool = False, state: str | list[str] | None = None) -> DataFrame:
     """Sync the catalog from the newest listing, refresh the reports, then resync grants
-    and users. Returns the refreshed status report."""
+    and users. Continues from ``state`` (see ``next_state``). Returns the refreshed status report."""
     out = out or run_folder(spark, "auth-sync")
-    t = Tables(spark, root)
-    synced = _sync(t, Catalog.read(spark, root), f"{out}/sync")
+    t = Tables(spark, root, state=state)
+    synced = _sync(t, Catalog.of(t), f"{out}/sync")
     _reports(synced, f"{out}/reports")
     sync_permissions(t, synced, f"{out}/access", mode, grant_public)
     return study_status(synced.orgs, synced.studies, synced.study_versions)
 
 
 def publish_cycle(spark: SparkSession, root: str, out: str | None = None, time_added: int | None = None,
-                  mode: str = "additive") -> DataFrame:
+                  mode: str = "additive", state: str | list[str] | None = None) -> DataFrame:
     """Validate pending versions, sync, import candidates with fallback, resync, then
     refresh grants, users and reports. A version first seen by this cycle's sync is not
-    yet validated, so it waits for the next cycle. Returns the final status report."""
+    yet validated, so it waits for the next cycle, which continues from ``state`` (see
+    ``next_state``). Returns the final status report."""
     out = out or run_folder(spark, "publish")
     now = int(time.time()) if time_added is None else time_added
-    t = Tables(spark, root)
-    start = Catalog.read(spark, root)
+    t = Tables(spark, root, state=state)
+    start = Catalog.of(t)
 
     pending = pending_validation(start.study_versions, start.studies)
     manifest = start.version_files.join(pending.select("study_version_id"), "study_version_id", "left_semi")
@@ -89,7 +98,7 @@ def publish_cycle(spark: SparkSession, root: str, out: str | None = None, time_a
                         study_versions=spark.read.parquet(f"{out}/validate/study_versions.parquet"),
                         version_files=start.version_files,
                         validation_runs=spark.read.parquet(f"{out}/validate/validation_runs.parquet"),
-                        import_runs=start.import_runs)
+                        import_runs=start.import_runs, study_access=start.study_access)
 
     synced = _sync(t, validated, f"{out}/sync")
 
@@ -109,7 +118,7 @@ def publish_cycle(spark: SparkSession, root: str, out: str | None = None, time_a
     imported = Catalog(orgs=synced.orgs, studies=synced.studies,
                        study_versions=spark.read.parquet(f"{out}/import/study_versions.parquet"),
                        version_files=synced.version_files, validation_runs=synced.validation_runs,
-                       import_runs=next_runs)
+                       import_runs=next_runs, study_access=synced.study_access)
 
     final = _sync(t, imported, f"{out}/resync")
     sync_permissions(t, final, f"{out}/access", mode, grant_public=False)

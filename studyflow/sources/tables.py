@@ -18,20 +18,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """Lazy access to every table below one folder: ``Tables(spark, root).studies``.
 
-    ``state`` is the folder where an earlier run wrote its next tables; those found there
-    replace the ones below ``root``, so that a job continues from its last run. ``overrides``
-    replaces some tables by given DataFrames, such as the catalog a previous step wrote."""
+    ``state`` names the folders where earlier runs wrote their next tables, the latest last. A table
+    is read from the last folder that has it, else from ``root``, so that a job continues from the
+    last run and unchanged tables need no copy. ``overrides`` replaces some tables by given DataFrames, such as the catalog a previous step wrote."""
 
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None,
-                 state: str | None = None):
+                 state: str | list[str] | None = None):
         self.spark = spark
         self.root = root
         self.overrides = dict(overrides or {})
-        if state:
-            written = {n: read_table(spark, state, n) for n in TABLES if path_exists(spark, f"{state}/{n}.parquet")}
+        for folder in [state] if isinstance(state, str) else state or []:
+            written = [n for n in TABLES if path_exists(spark, f"{folder}/{n}.parquet")]
             if not written:
-                raise FileNotFoundError(f"no tables below {state}")
-            self.overrides = {**written, **self.overrides}
+                raise FileNotFoundError(f"no tables below {folder}")
+            self.overrides.update({n: read_table(spark, folder, n) for n in written if n not in (overrides or {})})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in ("spark", "root", "overrides"):
