@@ -243,19 +243,19 @@ FROM ({_NEWEST}) n WHERE (org_name, study_name) IN (SELECT (org_name, study_name
 GROUP BY ALL
 """
 
-_BLOCK_HASH = ("CASE WHEN octet_length(content) = 0 THEN sha256('') "
+BLOCK_HASH = ("CASE WHEN octet_length(content) = 0 THEN sha256('') "
                "ELSE sha256(unhex(sha256(content))) END")
 
 CONTENT_HASHES_SQL = f"""
 SELECT content_hash, fetched_at, CAST(octet_length(content) AS BIGINT) AS size_bytes,
-       {_BLOCK_HASH} AS computed_hash, {_BLOCK_HASH} = content_hash AS matches
+       {BLOCK_HASH} AS computed_hash, {BLOCK_HASH} = content_hash AS matches
 FROM blobs
 """
 
 VERIFY_BLOBS_SQL = f"""
-SELECT content_hash, count(*) FILTER (WHERE {_BLOCK_HASH} = content_hash) AS good_copies,
-       count(*) FILTER (WHERE {_BLOCK_HASH} <> content_hash) AS bad_copies,
-       CASE WHEN count(*) FILTER (WHERE {_BLOCK_HASH} = content_hash) > 0 THEN 'good' ELSE 'corrupt' END AS status
+SELECT content_hash, count(*) FILTER (WHERE {BLOCK_HASH} = content_hash) AS good_copies,
+       count(*) FILTER (WHERE {BLOCK_HASH} <> content_hash) AS bad_copies,
+       CASE WHEN count(*) FILTER (WHERE {BLOCK_HASH} = content_hash) > 0 THEN 'good' ELSE 'corrupt' END AS status
 FROM blobs GROUP BY content_hash
 """
 
@@ -264,7 +264,7 @@ WITH w AS (SELECT content_hash, max(remote_path) AS remote_path FROM ({_NEWEST})
 SELECT w.content_hash, CASE WHEN NOT EXISTS (SELECT 1 FROM blobs b WHERE b.content_hash = w.content_hash)
                             THEN 'missing' ELSE 'corrupt' END AS reason, w.remote_path
 FROM w WHERE NOT EXISTS (SELECT 1 FROM blobs b WHERE b.content_hash = w.content_hash
-                         AND {_BLOCK_HASH.replace('content', 'b.content').replace('b.content_hash', 'x')} = w.content_hash)
+                         AND {BLOCK_HASH.replace('content', 'b.content').replace('b.content_hash', 'x')} = w.content_hash)
 """
 
 CATALOG_SYNC_SQL = f"""

@@ -7,12 +7,14 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duckdb_frame
-from studyflow.plans import access, catalog, listing
+from studyflow.plans import access, catalog, contents, listing
 
 CASES = [
     (access.stale_access_lists, access.STALE_ACCESS_LISTS_SQL),
     (listing.version_first_seen, listing.VERSION_FIRST_SEEN_SQL),
     (catalog.fetch_backlog_by_org, catalog.FETCH_BACKLOG_BY_ORG_SQL),
+    (contents.gene_mutation_frequency, contents.GENE_MUTATION_FREQUENCY_SQL),
+    (contents.release_preview, contents.RELEASE_PREVIEW_SQL),
 ]
 
 
