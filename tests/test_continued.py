@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duckdb_frame
-from studyflow.plans import catalog
+from studyflow.plans import catalog, cycles
 from studyflow.session import run_folder
 from studyflow.sources.tables import Tables
 
@@ -32,3 +32,16 @@ def test_new_versions_and_their_files_are_all_appended(spark):
     assert fresh.join(after.studies.select(after.studies["id"].alias("study_id")), "study_id").count() == fresh.count()
     assert fresh.count() == found.select("org_name", "study_name").distinct().count()
     assert catalog.new_versions(spark, root, run_folder(spark, "versions-test")).count() == fresh.count()
+
+
+def test_a_second_cycle_on_the_same_listing_adds_nothing(spark):
+    root, first, second = os.path.join(data_root(), "sf0.001"), run_folder(spark, "cycle-1"), run_folder(spark, "cycle-2")
+    cycles.auth_sync_cycle(spark, root, first)
+    cycles.auth_sync_cycle(spark, root, second, state=cycles.next_state(spark, first))
+    start = Tables(spark, root)
+    one, two = (Tables(spark, root, state=cycles.next_state(spark, out)) for out in (first, second))
+    assert one.authorities.count() > start.authorities.count()
+    assert one.study_access.count() >= start.study_access.count()
+    for name in ("orgs", "studies", "study_versions", "version_files", "study_access", "authorities", "portal_users"):
+        assert sorted(map(tuple, getattr(one, name).collect()), key=repr) == sorted(
+            map(tuple, getattr(two, name).collect()), key=repr), name
