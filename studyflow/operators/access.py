@@ -7,7 +7,7 @@ verified copy per hash.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyflow.functions.labels import authority_name
@@ -184,6 +184,35 @@ def stale_access_lists(orgs: DataFrame, studies: DataFrame, versions: DataFrame,
                     "listed_hash", "state"))
 
 
+def access_periods(orgs: DataFrame, studies: DataFrame, study_access: DataFrame, raw: DataFrame,
+                   blobs: DataFrame) -> DataFrame:
+    """Who could see which study when: each unbroken period of an email on the lists in force.
+
+    ``from_snapshot`` is 0 if it held before the first snapshot, ``to_snapshot`` null if it still holds.
+    A list recorded before never comes into force again. Windows are over one study's lists."""
+    study = ["org_name", "study_name"]
+    named = (studies.select(F.col("id").alias("study_id"), "org_id", "study_name")
+             .join(orgs.select(F.col("id").alias("org_id"), "org_name"), "org_id").select("study_id", *study))
+    recorded = study_access.join(named, "study_id").select(*study, "content_hash", "id")
+    texts = verified_texts(blobs, listed_access_hashes(raw), recorded)
+    first = recorded.groupBy(*study).agg(F.max_by("content_hash", "id").alias("content_hash"))
+    later = (access_history(raw, texts).join(recorded, [*study, "content_hash"], "left_anti")
+             .groupBy(*study, "first_snapshot").agg(F.max("content_hash").alias("content_hash")))
+    in_order = Window.partitionBy(*study).orderBy("start")
+    lists = (first.withColumn("start", F.lit(0).cast("bigint"))
+             .unionByName(later.withColumnRenamed("first_snapshot", "start"))
+             .select(*study, "content_hash", "start", F.lead("start").over(in_order).alias("end"),
+                     F.row_number().over(in_order).alias("_turn")))
+    emails = lines_of(good_contents(texts)).filter("stripped <> ''").select(
+        "content_hash", F.col("stripped").alias("email")).distinct()
+    # Within an unbroken period, the turns of the lists and the email's own count rise together.
+    run = F.col("_turn") - F.row_number().over(Window.partitionBy(*study, "email").orderBy("start"))
+    return (lists.join(emails, "content_hash").withColumn("_run", run)
+            .groupBy(*study, "email", "_run")
+            .agg(F.min("start").alias("from_snapshot"), F.max_by("end", "start").alias("to_snapshot"))
+            .drop("_run"))
+
+
 def text_inputs(raw: DataFrame, version_files: DataFrame, blobs, versions: DataFrame | None = None):
     """One verified read of the access lists and metadata files a grant job needs: every
     listed access list and the metadata files of loaded versions (of all versions when

@@ -45,6 +45,12 @@ def access_history(spark: SparkSession, root: str, out: str | None = None) -> Da
     return history
 
 
+def access_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each email stood on a study's access list in force, for audits."""
+    t = Tables(spark, root)
+    return access.access_periods(t.orgs, t.studies, t.study_access, t.listing_snapshots, t.blobs)
+
+
 def latest_access_files(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return access.latest_access_files(access.access_history(t.listing_snapshots, t.blobs))
@@ -263,6 +269,27 @@ SELECT org_name, study_name, content_hash, first_snapshot FROM ({ACCESS_HISTORY_
 QUALIFY row_number() OVER (PARTITION BY org_name, study_name ORDER BY first_snapshot DESC, content_hash DESC) = 1
 """
 
+ACCESS_PERIODS_SQL = f"""
+WITH a AS (SELECT o.org_name, s.study_name, a.content_hash, a.id FROM study_access a
+           JOIN studies s ON s.id = a.study_id JOIN orgs o ON o.id = s.org_id),
+l AS (SELECT org_name, study_name, 0 AS k, arg_max(content_hash, id) AS content_hash FROM a GROUP BY ALL
+      UNION ALL
+      SELECT org_name, study_name, first_snapshot, max(content_hash) FROM ({ACCESS_HISTORY_SQL}) h
+      WHERE (org_name, study_name, content_hash) NOT IN (SELECT (org_name, study_name, content_hash) FROM a)
+      GROUP BY ALL),
+t AS (SELECT DISTINCT content_hash, {_strip("line")} AS email FROM ({LINES_SQL}) x
+      WHERE content_hash IN (SELECT content_hash FROM l)),
+m AS (SELECT org_name, study_name, k, email FROM l JOIN t USING (content_hash) WHERE email <> ''),
+c AS (SELECT *, lag(k) OVER (PARTITION BY org_name, study_name ORDER BY k) AS before FROM l)
+SELECT m.org_name, m.study_name, m.email, m.k AS from_snapshot,
+       (SELECT min(l.k) FROM l WHERE l.org_name = m.org_name AND l.study_name = m.study_name AND l.k > m.k
+        AND NOT EXISTS (SELECT 1 FROM m o WHERE o.org_name = l.org_name AND o.study_name = l.study_name
+                        AND o.k = l.k AND o.email = m.email)) AS to_snapshot
+FROM m JOIN c USING (org_name, study_name, k)
+WHERE NOT EXISTS (SELECT 1 FROM m p WHERE p.org_name = m.org_name AND p.study_name = m.study_name
+                  AND p.k = c.before AND p.email = m.email)
+"""
+
 METADATA_ENTRIES_SQL = f"""
 SELECT content_hash, split_part(line, ':', 1) AS key,
        arg_max_null(CASE WHEN contains(line, ':') THEN split_part(line, ':', 2) END, pos) AS value

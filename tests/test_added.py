@@ -14,6 +14,7 @@ CASES = [
     (listing.version_first_seen, listing.VERSION_FIRST_SEEN_SQL),
     (catalog.fetch_backlog_by_org, catalog.FETCH_BACKLOG_BY_ORG_SQL),
     (contents.gene_mutation_frequency, contents.GENE_MUTATION_FREQUENCY_SQL),
+    (access.access_periods, access.ACCESS_PERIODS_SQL),
     (contents.release_preview, contents.RELEASE_PREVIEW_SQL),
 ]
 
