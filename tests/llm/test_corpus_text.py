@@ -71,6 +71,16 @@ def test_repeated_passages_match_a_scan_of_all_strings(docs):
     assert all(r["kept_sha256"] == hashlib.sha256(r["kept"]).hexdigest() for r in got)
 
 
+def test_surroundings_that_agree_in_half_their_fingerprint_are_no_repeat(spark):
+    # Made-up letters: one anchor, and surroundings whose fingerprints have the same lower 32 bits.
+    texts = ["jekxkwbmorvxkfbeobniyhqjvvdzlpbsezntsnbrlskbwdscheluxnytjoywzibwwjvzrafowvwjgvifpulh",
+             "ylvtgcvnjwkwaowllneiohaleiayreziyfntsnbrlskbwdschekwiangzvdgrhbxdgkpixdfpysvbvgxsxrd"]
+    (one, x, *_), (two, y, *_) = (passages.anchors(np.frombuffer(t.encode(), dtype=np.uint8), 50) for t in texts)
+    assert one == two and x != y and x.astype("<u4") == y.astype("<u4")
+    got = passages.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["n_removed"] for r in got.collect()] == [0, 0]
+
+
 def test_levels_keep_the_smallest_document_and_double_in_size():
     r, levels, want = np.random.default_rng(1), passages.Levels(), {}
     for _ in range(40):
