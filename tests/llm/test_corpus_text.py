@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from studyflow.llm import near_text, passages, personal_data, quality, toxicity
 
@@ -56,7 +57,10 @@ def test_near_duplicates_match_all_pairs(docs, size, percent, most_rows):
     assert len(set(root.values())) < len(root) - 20
 
 
-def test_repeated_passages_match_a_scan_of_all_strings(docs):
+@pytest.mark.parametrize("common", [64, 2])
+def test_repeated_passages_match_a_scan_of_all_strings(monkeypatch, docs, common):
+    monkeypatch.setattr(passages, "COMMON", common)
+    monkeypatch.setattr(passages, "SAMPLE", 64 if common == 64 else 1)
     first, want = {}, {}
     for i, text, *_ in sorted(made_up_texts(), key=lambda r: r[0]):
         data = (text or "").encode()
@@ -81,6 +85,19 @@ def test_surroundings_that_agree_in_half_their_fingerprint_are_no_repeat(spark):
     assert [r["n_removed"] for r in got.collect()] == [0, 0]
 
 
+def test_a_common_line_is_spread_over_all_partitions(spark):
+    r = random.Random(8)
+    other = lambda: "".join(r.choices("abcdefgh ", k=40))
+    rows = [(i, f"{other()} all rights reserved, 2020 {other()}".encode()) for i in range(20_000)]
+    source = spark.createDataFrame(rows, "doc_id long, text binary")
+    common = passages.common_anchors(source, 50, 8)
+    suffixes = source.mapInArrow(passages._index(50, 8, common), passages.SUFFIXES)
+    runs = suffixes.groupBy("part").agg(F.sum(F.length("document") / 8).alias("n")).toPandas()["n"]
+    assert len(runs) == 8 and runs.max() < 1.3 * runs.mean()
+    matches = suffixes.repartition(8, "part").mapInArrow(passages._scan, passages.MATCH).toPandas()
+    assert (matches["part"] == -1).sum() > 10_000
+
+
 def test_levels_keep_the_smallest_document_and_double_in_size():
     r, levels, want = np.random.default_rng(1), passages.Levels(), {}
     for _ in range(40):
