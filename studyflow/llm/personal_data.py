@@ -75,7 +75,7 @@ GENERATORS = (
     ("phone", re.compile(r"(?<![\w.+])(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{3,5}(?![\w-])")),
     ("email", re.compile(r"\b[A-Za-z0-9._-]{1,64}\s?[\[(]?\s?(?:at|AT|@)\s?[\])]?\s?[A-Za-z0-9-]{1,64}"
                          r"\s?[\[(]?\s?(?:dot|DOT)\s?[\])]?\s?[A-Za-z]{2,10}\b")),
-    ("secret", re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,512}={0,2}(?![A-Za-z0-9+/_-])")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}(?![A-Za-z0-9+/_-])")),
 )
 CUES = re.compile(r"token|key|secret|passw|pwd|credential|bearer|auth", re.I)
 CALLS = re.compile(r"tel|phone|call|mobile|fax|dial", re.I)
@@ -126,6 +126,7 @@ def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
         lambda: (r.choice(("", "key ", "bearer ")), mixed(r.randint(24, 64), everything)),
         lambda: ("", mixed(r.choice((32, 40, 64)))),
         lambda: ("", "AK" + mixed(r.randint(14, 30), everything[:26] + everything[-10:])),
+        lambda: (r.choice(("", "key ", 'token = "')), mixed(int(2 ** r.uniform(6, 12)), everything + "+/")),
     )
     harmless = (
         lambda: ("", f"{r.randint(1800, 2030)}-{r.randint(1800, 2030)}"),
@@ -135,6 +136,7 @@ def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
         lambda: ("", "/".join(word() for _ in range(r.randint(3, 7))) + f"/{r.randint(1, 99)}"),
         lambda: ("", "_".join(word() for _ in range(r.randint(3, 6))) + f"_{r.randint(1, 9)}"),
         lambda: ("", " ".join(str(r.randint(1, 999)) for _ in range(r.randint(5, 9)))),
+        lambda: ("", r.choice("-_/").join(word() for _ in range(int(2 ** r.uniform(3, 9)))) + str(r.randint(1, 2030))),
         lambda: ("", f"{word()} at the dot com"),
         lambda: ("", word() + word() + word() + number(r.randint(1, 4))),
     )

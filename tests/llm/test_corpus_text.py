@@ -184,6 +184,18 @@ def test_selected_candidates_are_precise_on_new_examples():
     assert y[chosen].mean() > 0.97 and chosen[y == 1].mean() > 0.9
 
 
+@pytest.mark.parametrize("size", [513, 1700, 20_000])
+def test_long_secrets_are_redacted_whole(size):
+    # A made-up key in one line of base64.
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    key = "".join(random.Random(size).choices(letters, k=size)) + "=="
+    text = f"the private key {key} is old"
+    _, spans = personal_data.all_spans(text, *personal_data.fit())
+    assert personal_data.redact(text, spans) == "the private key [SECRET] is old"
+    path = "/".join(["some", "folder", "names"] * (size // 18)) + "/12"
+    assert not personal_data.all_spans(f"see {path} there", *personal_data.fit())[1]
+
+
 def test_redaction_keeps_columns_and_nulls(spark):
     # A made-up credential.
     rows = [(1, 'say token = "0f3a9b77c1d2e4f5a6b7c8d9" now', 7), (2, None, 7), (3, "plain words", 7)]
