@@ -142,6 +142,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: five-word shingles, 80 per cent."""
+    """``docs`` with one document of each group of near-duplicates: five-word shingles, 80 per cent.
+
+    Of rows with the same doc_id and text one stays, also where the id is null. Otherwise, rows without an id are
+    compared with nothing and stay."""
     gone = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti").dropDuplicates(["doc_id", "text"])

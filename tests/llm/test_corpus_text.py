@@ -57,6 +57,12 @@ def test_near_duplicates_match_all_pairs(docs, size, percent, most_rows):
     assert len(set(root.values())) < len(root) - 20
 
 
+def test_rows_with_the_same_id_and_text_stay_once(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "a b c"), (None, "a b c"), (None, "d"), (3, None), (3, None)]
+    got = near_text.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, got))) == ["(1, 'a b c')", "(3, None)", "(None, 'a b c')", "(None, 'd')"]
+
+
 @pytest.mark.parametrize("common", [64, 2])
 def test_repeated_passages_match_a_scan_of_all_strings(monkeypatch, docs, common):
     monkeypatch.setattr(passages, "COMMON", common)
