@@ -3,7 +3,8 @@
 Every document has a fixed pseudo-random hash. A source that has to give a part of its words gives
 the documents whose hash is below a threshold. The threshold is found without sorting: words are
 summed by source and hash bucket, the bucket in which the running sum crosses the budget is split
-into finer buckets, and so on; all other buckets are taken or left whole.
+into finer buckets, and so on; all other buckets are taken or left whole. Where the budget ends inside a
+long document, that is left out, and the search goes on behind it among documents that still fit.
 """
 
 from __future__ import annotations
@@ -62,35 +63,60 @@ def _hash(doc_id: str) -> Column:
     return F.xxhash64(F.col(doc_id)).bitwiseAND((1 << HASH_BITS) - 1)
 
 
+def _crossing(docs: DataFrame) -> DataFrame:
+    """The hash at which the running sum of each source's ``docs`` crosses ``budget``, and the budget left there."""
+    inside = docs
+    for bits in range(HASH_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
+        at = stored(_boundary(inside.groupBy("source", "budget", F.shiftright("hash", bits).alias("bucket"))
+                              .agg(F.sum("size").alias("words"))), "mix-level")
+        inside = _same(docs.drop("budget"), at.withColumnRenamed("bucket", "upper")) \
+            .where(F.shiftright("hash", bits) == F.col("upper"))
+    return at.select("source", F.col("bucket").alias("cut"), F.col("budget").alias("gap"))
+
+
 def _cuts(sized: DataFrame, weights: list[float], most: float) -> DataFrame:
-    """One row per source: its size and target, how often it is taken whole, and the hashes taken once more."""
+    """One row per source: its size and target, how often it is taken whole, and what is taken once more.
+
+    That is, for each of ``steps``, the documents of at most ``fits`` words with a hash from ``low`` to below
+    ``high``, and the one with the hash ``closing``. Steps follow until less than a mean document is missing."""
     share = F.col("target") / F.col("source_size")
     targets = source_targets(sized, weights, most).withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(share)).otherwise(0).cast("long"))
     targets = stored(targets.withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size")),
                      "mix-targets")
 
-    at = stored(_boundary(_same(
-        sized.groupBy("source", F.shiftright("hash", HASH_BITS - LEVEL_BITS).alias("bucket"))
-        .agg(F.sum("size").alias("words")), targets.select("source", "budget"))), "mix-level")
-    for bits in range(HASH_BITS - 2 * LEVEL_BITS, -1, -LEVEL_BITS):
-        inside = _same(sized, at.withColumnRenamed("bucket", "upper")) \
-            .where(F.shiftright("hash", bits + LEVEL_BITS) == F.col("upper"))
-        at = stored(_boundary(inside.groupBy("source", "budget", F.shiftright("hash", bits).alias("bucket"))
-                              .agg(F.sum("size").alias("words"))), "mix-level")
-
-    cuts = _same(targets.withColumnRenamed("budget", "_budget"),
-                 at.select("source", F.col("bucket").alias("cut"), F.col("budget").alias("gap")), "left")
-    cuts = cuts.withColumn("cut", F.coalesce("cut", F.lit(0)))
+    usual = sized.where("size > 0").groupBy("source").agg(F.avg("size").alias("usual"))
+    left = _same(targets.select("source", "budget", F.lit(0).cast("long").alias("low"),
+                                F.lit(float("inf")).alias("fits")), usual)
+    steps = None
+    while steps is None or not left.isEmpty():
+        behind = _same(sized, left).where("hash >= low AND size <= fits").select("source", "hash", "size", "budget")
+        # Without a crossing, all that fits is taken.
+        step = stored(_same(left, _crossing(behind), "left")
+                      .withColumn("high", F.coalesce("cut", F.lit(1 << HASH_BITS))), "mix-steps")
+        steps = step if steps is None else steps.unionByName(step)
+        left = step.where("gap > usual").select("source", F.col("gap").alias("budget"), (F.col("high") + 1).alias("low"),
+                                                F.col("gap").alias("fits"), "usual")
+
+    cuts = stored(_same(targets, steps.groupBy("source").agg(
+        F.collect_list(F.struct("low", "high", "fits")).alias("steps")), "left"), "mix-cuts")
+    given = _same(sized, cuts.select("source", "steps")).where(_in_steps()).groupBy("source").agg(
+        F.sum("size").alias("given"))
+    cuts = stored(_same(cuts, given, "left").withColumn("gap", F.col("budget") - F.coalesce("given", F.lit(0))), "mix-gaps")
     distance = F.abs(F.col("size") - F.col("gap"))
-    closing = (_same(sized, cuts.select("source", "cut", "gap")).where(F.col("hash") >= F.col("cut"))
-               .where(distance < F.col("gap"))
+    closing = (_same(sized, cuts.select("source", "steps", "gap")).where(~_in_steps()).where(distance < F.col("gap"))
                .groupBy("source").agg(F.min(F.struct(distance.alias("distance"), "hash"))["hash"].alias("closing")))
-    return stored(_same(cuts, closing, "left"), "mix-cuts")
+    return stored(_same(cuts, closing, "left").drop("budget", "given", "gap"), "mix-cuts")
+
+
+def _in_steps() -> Column:
+    inside = F.exists("steps", lambda s: (F.col("hash") >= s["low"]) & (F.col("hash") < s["high"])
+                      & (F.col("size") <= s["fits"]))
+    return F.coalesce(inside, F.lit(False))
 
 
 def _copies() -> Column:
-    once_more = (F.col("hash") < F.col("cut")) | F.coalesce(F.col("hash") == F.col("closing"), F.lit(False))
+    once_more = _in_steps() | F.coalesce(F.col("hash") == F.col("closing"), F.lit(False))
     return F.col("whole") + once_more.cast("long")
 
 
@@ -100,10 +126,12 @@ def mix(docs: DataFrame, weights: list[float], most: float = 3.0, doc_id: str =
 
     Returns doc_id, size (words), source_size, target (words the source should give) and copies: every
     document of a source is taken ``floor(target / source_size)`` times, and those below the source's
-    hash threshold once more. One further document, the one nearest in size to what is then missing,
-    closes the gap. Copies never exceed ``most``, and reruns agree.
+    hash threshold once more. If the threshold falls into a long document, shorter ones behind it follow.
+    One further document, the one nearest in size to what is then missing, closes the gap. Where all
+    that fit are taken and only longer ones remain, up to half of one of these can be missing or too much.
+    Copies never exceed ``most``, and reruns agree.
 
-    Null and empty texts have size 0. Documents that repeat an id are taken or left together. A source
+    Null and empty texts have size 0. Equally long documents that repeat an id are taken or left together. A source
     without words gives nothing. An empty table gives an empty result.
     """
     sized = stored(_sized(docs, doc_id, text, source), "mix-sizes")
@@ -115,7 +143,8 @@ def mixed(docs: DataFrame, weights: list[float], most: float = 3.0, doc_id: str
           source: str = "source") -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of ``docs``."""
     cuts = _cuts(stored(_sized(docs, doc_id, text, source), "mix-sizes"), weights, most)
-    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), _hash(doc_id).alias("hash"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), _hash(doc_id).alias("hash"),
+                       word_count(F.col(text)).alias("size"))
     return (_same(rows, cuts, "left").withColumn("copies", _copies().cast("int")).where(F.col("copies") > 0)
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 

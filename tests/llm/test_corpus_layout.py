@@ -122,6 +122,16 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0), [5, 2, 1]).count() == 0
 
 
+def test_mix_meets_its_targets_beside_very_long_documents(spark):
+    docs = spark.range(80_000).selectExpr("id AS doc_id", "repeat('w ', if(id % 2000 = 0, 2000, 10)) AS text",
+                                          "string(id div 2000) AS source")
+    got = mixing.mix(docs, [5, 2, 1]).withColumn("source", F.expr("doc_id div 2000")).toPandas()
+    for _, own in got.groupby("source"):
+        assert abs((own["size"] * own["copies"]).sum() - own["target"].iloc[0]) <= 10
+    again = mixing.mixed(docs, [5, 2, 1]).groupBy("doc_id").count().collect()
+    assert {x["doc_id"]: x["count"] for x in again} == {i: n for i, n in zip(got["doc_id"], got["copies"]) if n}
+
+
 def test_a_new_region_takes_rows_only_into_itself(spark):
     tree = sharding.even_tree(16)
     heavier = [sharding.Leaf(x.region, x.rack, x.shard, 2.0 if x.region == 0 else 1.0) for x in tree]
