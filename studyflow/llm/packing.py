@@ -31,8 +31,8 @@ OPEN = columns(**{f.name: "long" for f in PIECE}, ids="binary")
 #: Texts of these characters alone can be lower-cased and split at white space before tokenizing.
 SIMPLE = re.compile(r"[\x00-\x1b\x20-\x3b\x3d-\xa9\xab-\xb4\xb6-\xb9\xbb-\xff]*")
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-#: Letters and the punctuation after them, which never share a token.
-PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([^\w\s'<]*)")
+#: Letters and the ASCII punctuation after them, which never share a token. (Other signs can change the letter before.)
+PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:;=-@\[-^`{-~]*)")
 
 
 class WordTokenizer:
@@ -144,7 +144,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, most_open: int = 64,
     Returns one row per piece: doc_id, start and length (in its document's ids), ids_crc32 (of the ids as
     little-endian 32-bit numbers), doc_tokens, sequence_id and offset (in its sequence). Each id lies in
     exactly one piece. Sequences are full, or a power of two long: at most one short run of those for
-    every ``fan_in`` partitions. Null texts count as empty and consist of ``end`` alone; repeated rows
+    about ``fan_in`` sequences that the partitions left open. Null texts count as empty and consist of ``end`` alone; repeated rows
     are packed each time.
 
     ``tokenizer`` is the path of a tokenizer file that every worker can read.
@@ -186,6 +186,8 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, most_open: int = 64,
         for batch in batches:
             for row in batch.to_pylist():
                 packer.add(row["doc_id"], np.frombuffer(row["ids"], dtype="<u4"), row["start"], row["doc_tokens"])
+            yield _batch(done, PIECE)
+            done.clear()
         for window in _powers(packer.rest(), size):
             emit(window)
         yield _batch(done, PIECE)
@@ -193,7 +195,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, most_open: int = 64,
     rows = stored(docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
                   .mapInArrow(first, OPEN), "packed")
     left = rows.where(F.col("ids").isNotNull())
-    groups = max(1, -(-docs.sparkSession.sparkContext.defaultParallelism // fan_in))
+    groups = max(1, (left.agg(F.sum("length")).first()[0] or 0) // (fan_in * size))
     return rows.where(F.col("ids").isNull()).drop("ids").unionByName(
         left.repartition(groups).mapInArrow(merge, PIECE))
 
