@@ -117,7 +117,7 @@ def _in_steps() -> Column:
 
 def _copies() -> Column:
     once_more = _in_steps() | F.coalesce(F.col("hash") == F.col("closing"), F.lit(False))
-    return F.col("whole") + once_more.cast("long")
+    return F.col("whole") + (once_more & (F.col("size") > 0)).cast("long")
 
 
 def mix(docs: DataFrame, weights: list[float], most: float = 3.0, doc_id: str = "doc_id", text: str = "text",
@@ -131,7 +131,7 @@ def mix(docs: DataFrame, weights: list[float], most: float = 3.0, doc_id: str =
     that fit are taken and only longer ones remain, up to half of one of these can be missing or too much.
     Copies never exceed ``most``, and reruns agree.
 
-    Null and empty texts have size 0. Equally long documents that repeat an id are taken or left together. A source
+    Null and empty texts have size 0 and are never taken once more. Equally long documents that repeat an id are taken or left together. A source
     without words gives nothing. An empty table gives an empty result.
     """
     sized = stored(_sized(docs, doc_id, text, source), "mix-sizes")

@@ -77,6 +77,7 @@ GENERATORS = (
                          r"\s?[\[(]?\s?(?:dot|DOT)\s?[\])]?\s?[A-Za-z]{2,10}\b")),
     ("secret", re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}(?![A-Za-z0-9+/_-])")),
 )
+UNUSUAL = re.compile(r"[0-9]|[a-z][A-Z]|[A-Z]{2}[a-z]")
 CUES = re.compile(r"token|key|secret|passw|pwd|credential|bearer|auth", re.I)
 CALLS = re.compile(r"tel|phone|call|mobile|fax|dial", re.I)
 PAYS = re.compile(r"card|visa|account|credit|iban|pay", re.I)
@@ -84,13 +85,14 @@ PAYS = re.compile(r"card|visa|account|credit|iban|pay", re.I)
 
 def candidates(text: str) -> Iterator[Span]:
     """Spans that may be personal data, overlaps included."""
-    has_digit = re.search("[0-9]", text) is not None
+    needed = {"email": re.search(r"\b(dot|DOT)\b", text), "secret": True}
+    has_digit = re.search("[0-9]", text)
     for kind, pattern in GENERATORS:
-        if kind == "email" and not re.search(r"\b(dot|DOT)\b", text) or kind != "email" and not has_digit:
-            continue
-        for m in pattern.finditer(text):
-            if kind != "secret" or re.search("[0-9]", m[0]):
-                yield kind, *m.span()
+        if needed.get(kind, has_digit):
+            for m in pattern.finditer(text):
+                # Letters alone are a word, unless their case changes within or something announces a secret.
+                if kind != "secret" or UNUSUAL.search(m[0]) or CUES.search(text, max(0, m.start() - 24), m.start()):
+                    yield kind, *m.span()
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -99,7 +101,9 @@ def features(text: str, span: Span) -> list[float]:
     value, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 2]
     digits = sum(c.isdigit() for c in value)
     switches = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:]))
-    return [KINDS.index(kind), end - start, digits, digits / (end - start), switches / (end - start),
+    cases = sum(a.islower() and b.isupper() for a, b in zip(value, value[1:]))
+    vowels = sum(c in "aeiouyAEIOUY" for c in value)
+    return [KINDS.index(kind), end - start, digits, digits / (end - start), switches / (end - start), cases / (end - start), vowels / (end - start),
             len(set(value)) / (end - start), sum(c in " -.()" for c in value), "/" in value, value.isupper(),
             all(c in "0123456789abcdefABCDEF" for c in value), sum(c in "([@])" for c in value),
             before.rstrip()[-1:] in ("=", ":", '"', "'"), bool(CUES.search(before)), bool(CALLS.search(before)),
@@ -114,6 +118,8 @@ def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     word = lambda: "".join(r.choice("abcdefghilmnoprstuv") for _ in range(r.randint(2, 9)))
     number = lambda n: "".join(r.choice("0123456789") for _ in range(n))
     mixed = lambda n, letters="0123456789abcdef": "".join(r.choice(letters) for _ in range(n))
+    syllables = lambda n: "".join(r.choice("bcdfghklmnprstvw") + r.choice("aeiou") + r.choice(("", "n", "r", "s"))
+                                  for _ in range(n))
     everything = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     personal = (
         lambda: ("", number(r.randint(13, 19))),
@@ -127,6 +133,9 @@ def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
         lambda: ("", mixed(r.choice((32, 40, 64)))),
         lambda: ("", "AK" + mixed(r.randint(14, 30), everything[:26] + everything[-10:])),
         lambda: (r.choice(("", "key ", 'token = "')), mixed(int(2 ** r.uniform(6, 12)), everything + "+/")),
+        lambda: (r.choice(("password: ", "passwd=", 'secret = "', "token: ", "key=")),
+                 mixed(r.randint(16, 40), everything[:r.choice((26, 52))] if r.random() < 0.7 else everything[26:52])),
+        lambda: (r.choice(("", "key ")), mixed(r.randint(20, 64), everything[:52])),
     )
     harmless = (
         lambda: ("", f"{r.randint(1800, 2030)}-{r.randint(1800, 2030)}"),
@@ -139,6 +148,9 @@ def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
         lambda: ("", r.choice("-_/").join(word() for _ in range(int(2 ** r.uniform(3, 9)))) + str(r.randint(1, 2030))),
         lambda: ("", f"{word()} at the dot com"),
         lambda: ("", word() + word() + word() + number(r.randint(1, 4))),
+        lambda: (r.choice(("the key ", "password: ", "author ", "tokens, ")), syllables(r.randint(6, 12))),
+        lambda: (r.choice(("", "key ", "secret ")), r.choice("-_/").join(syllables(r.randint(2, 5)) for _ in range(r.randint(3, 7)))),
+        lambda: (r.choice(("", "key ")), "".join(syllables(r.randint(1, 4)).title() for _ in range(r.randint(3, 8)))),
     )
     x, y = [], []
     while len(y) < count:
@@ -259,8 +271,9 @@ def redact(text: str, spans: list[Span]) -> str:
 
 
 def _find(with_text: bool):
+    model = fit()
+
     def run(texts: Iterator[list[str]]) -> Iterator[list[tuple]]:
-        model = fit()
         for batch in texts:
             rows = []
             for text in batch:

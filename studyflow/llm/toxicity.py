@@ -99,7 +99,7 @@ def _word_beginnings(entries: frozenset[str] | None = None):
         for batch in texts:
             rows = []
             for text in batch:
-                words = {w for w in fold(text).split() if 2 < len(w) <= 30}
+                words = {w for w in fold(text).split() if len(w) > 2}
                 found = words.union(w[:n] for w in words for n in PREFIXES)
                 rows.append((sorted(found if entries is None else found & entries),))
             yield rows
@@ -134,7 +134,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_entr
 
     Rows of the held-out fifth, and null labels, are not used. Three quarters of the rest give the lexicon,
     one quarter the weight of its matches. An entry has to occur in toxic texts far
-    more often than chance allows; its weight is its log odds. Without toxic labels the lexicon is
+    more often than chance allows; its weight is its log odds. Of more than ``max_entries``, those that chance explains
+    least are kept, and of the phrases that weigh nothing the most frequent ones. Without toxic labels the lexicon is
     empty and every text scores low.
     """
     chosen = (labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")

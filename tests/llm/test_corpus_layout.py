@@ -132,6 +132,13 @@ def test_mix_meets_its_targets_beside_very_long_documents(spark):
     assert {x["doc_id"]: x["count"] for x in again} == {i: n for i, n in zip(got["doc_id"], got["copies"]) if n}
 
 
+def test_empty_texts_are_never_taken_once_more(spark):
+    rows = [(i, "" if i % 2 else "a b c", "small" if i < 100 else "large") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.mixed(docs, [1, 5]).groupBy("doc_id").count()
+    assert taken.where("count > 3").count() == 0
+
+
 def test_a_new_region_takes_rows_only_into_itself(spark):
     tree = sharding.even_tree(16)
     heavier = [sharding.Leaf(x.region, x.rack, x.shard, 2.0 if x.region == 0 else 1.0) for x in tree]

@@ -202,6 +202,24 @@ def test_long_secrets_are_redacted_whole(size):
     assert not personal_data.all_spans(f"see {path} there", *personal_data.fit())[1]
 
 
+def test_secrets_of_letters_alone_are_redacted():
+    # Made-up passwords, and words that are none.
+    model = personal_data.fit()
+    for secret in ("qwzxkjhgfrtplmnbvcxzasdfg", "qWzxkJhgfRtplMnbvcxZasdfg"):
+        text = f"password: {secret} is old"
+        assert personal_data.redact(text, personal_data.all_spans(text, *model)[1]) == "password: [SECRET] is old"
+    for text in ("key internationalization and authentication", "the password administratorenhandbuch", "donaudampfschifffahrt"):
+        assert not personal_data.all_spans(text, *model)[1]
+
+
+def test_toxic_words_of_any_length_are_learned(spark):
+    # A made-up insult of 60 letters.
+    word = "grzmblfx" * 7 + "ugly"
+    rows = [(i, f"you {word} there" if i % 2 else "a calm and plain text") for i in range(400)]
+    labels = spark.createDataFrame([(i, None, i % 2) for i in range(400)], "doc_id long, quality int, toxic int")
+    assert f" {word}" in toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string"), labels).lexicon
+
+
 def test_redaction_keeps_columns_and_nulls(spark):
     # A made-up credential.
     rows = [(1, 'say token = "0f3a9b77c1d2e4f5a6b7c8d9" now', 7), (2, None, 7), (3, "plain words", 7)]
