@@ -37,7 +37,7 @@ class MergeEncoder:
     dropped when there are more.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 250_000):
         from sentencepiece import SentencePieceProcessor
 
         self.model, self.most = SentencePieceProcessor(model_file=path), most
@@ -56,6 +56,7 @@ class MergeEncoder:
         whole = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.words = re.compile("(?s).+" if whole else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.codes: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.prefixes: dict[str, str | None] = {}
@@ -131,11 +132,16 @@ class MergeEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, without those for its start and end."""
         words = self.words.findall(self.model.normalize(text))
-        for kept in (self.known, self.pairs, self.prefixes, self.codes):
+        for kept in (self.pairs, self.prefixes, self.codes):
             if len(kept) > self.most:
                 kept.clear()
-        known, codes = self.known, self.codes
+        if len(self.known) > self.most:
+            self.known, self.older = {}, self.known
+        known, older, codes = self.known, self.older, self.codes
         for word in set(words).difference(known):
+            if word in older:
+                known[word] = older[word]
+                continue
             pieces = self.pieces(word)
             for piece in pieces:
                 if piece not in codes:
