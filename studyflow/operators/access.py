@@ -133,9 +133,22 @@ def loaded_study_names(orgs: DataFrame, studies: DataFrame, versions: DataFrame)
             .select("study_id", "org_name", "study_name"))
 
 
-def current_access_emails(names: DataFrame, raw: DataFrame, blobs: DataFrame) -> DataFrame:
-    """``(study_id, email)``: stripped non-empty lines of each study's access list in force."""
-    latest = latest_access_files(access_history(raw, blobs))
+def recorded_access_files(orgs: DataFrame, studies: DataFrame, study_access: DataFrame) -> DataFrame:
+    """``(org_name, study_name, content_hash)``: per study the list in force, which is the one recorded last.
+
+    Studies that share org and study name are one. Old listings are not needed."""
+    named = (studies.select(F.col("id").alias("study_id"), "org_id", "study_name")
+             .join(orgs.select(F.col("id").alias("org_id"), "org_name"), "org_id"))
+    return (study_access.join(named, "study_id").groupBy("org_name", "study_name")
+            .agg(F.max_by("content_hash", "id").alias("content_hash")))
+
+
+def current_access_emails(names: DataFrame, raw: DataFrame, blobs: DataFrame,
+                          latest: DataFrame | None = None) -> DataFrame:
+    """``(study_id, email)``: stripped non-empty lines of each study's access list in force.
+
+    ``latest`` names these lists; without it they are derived from all listings in ``raw``."""
+    latest = latest_access_files(access_history(raw, blobs)) if latest is None else latest
     chosen = names.join(latest, ["org_name", "study_name"])
     lines = lines_of(good_contents(blobs, chosen))
     return (chosen.select("study_id", "content_hash")
@@ -213,11 +226,12 @@ def access_periods(orgs: DataFrame, studies: DataFrame, study_access: DataFrame,
             .drop("_run"))
 
 
-def text_inputs(raw: DataFrame, version_files: DataFrame, blobs, versions: DataFrame | None = None):
-    """One verified read of the access lists and metadata files a grant job needs: every
-    listed access list and the metadata files of loaded versions (of all versions when
+def text_inputs(raw: DataFrame, version_files: DataFrame, blobs, versions: DataFrame | None = None,
+                lists: DataFrame | None = None):
+    """One verified read of the access lists and metadata files a grant job needs: ``lists``, or every
+    listed access list, and the metadata files of loaded versions (of all versions when
     ``versions`` is None)."""
     files = version_files.filter(is_meta_path("file_path"))
     if versions is not None:
         files = files.join(active_versions(versions).select("study_version_id"), "study_version_id", "left_semi")
-    return verified_texts(blobs, listed_access_hashes(raw), files.select("content_hash"))
+    return verified_texts(blobs, listed_access_hashes(raw) if lists is None else lists, files.select("content_hash"))

@@ -17,21 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.functions.labels import AUTHORITY_PREFIX
-from studyflow.operators.access import ADMINS, current_access_emails, study_authorities, text_inputs
+from studyflow.operators.access import (ADMINS, current_access_emails, recorded_access_files, study_authorities,
+                                        text_inputs)
+from studyflow.sources.blobs import VerifiedContents
 
 
 def desired_grants(orgs: DataFrame, studies: DataFrame, versions: DataFrame, version_files: DataFrame,
-                   blobs: DataFrame, raw: DataFrame, admins=ADMINS) -> DataFrame:
+                   blobs: DataFrame, raw: DataFrame | None, admins=ADMINS,
+                   study_access: DataFrame | None = None) -> DataFrame:
     """``(study_id, identifier, email, authority)`` for every study that will be resynced.
 
-    Access lists and metadata files are read from the blob store in one verified pass."""
-    blobs = text_inputs(raw, version_files, blobs, versions)
+    With ``study_access``, the lists recorded there last are in force, whatever listings are kept; else all
+    listings in ``raw`` tell. Access lists and metadata files are read from the blob store in one verified pass."""
+    latest = None if study_access is None else recorded_access_files(orgs, studies, study_access)
+    if not isinstance(blobs, VerifiedContents):
+        blobs = text_inputs(raw, version_files, blobs, versions, latest)
     auth = study_authorities(versions, version_files, blobs).select("study_id", "identifier", "authority")
     names = (studies.select(F.col("id").alias("study_id"), "org_id", "study_name")
              .join(auth.select("study_id"), "study_id", "left_semi")
              .join(orgs.select(F.col("id").alias("org_id"), "org_name"), "org_id")
              .select("study_id", "org_name", "study_name"))
-    listed = current_access_emails(names, raw, blobs)
+    listed = current_access_emails(names, raw, blobs, latest)
     admin_rows = auth.select("study_id", F.explode(F.array(*[F.lit(a) for a in admins])).alias("email"))
     emails = listed.unionByName(admin_rows).distinct()
     desired = auth.join(emails, "study_id").select("study_id", "identifier", "email", "authority")

@@ -28,7 +28,7 @@ def access_file_validity(spark: SparkSession, root: str) -> DataFrame:
 
 def access_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Valid access lists per study folder with the snapshot first listing them; known
-    studies' lists are recorded as access rows, whether or not a version was made."""
+    studies' lists are recorded as access rows after all earlier ones, whether or not a version was made."""
     from studyflow.operators.catalog import known_studies
     from studyflow.operators.ids import assign_ids
 
@@ -37,11 +37,13 @@ def access_history(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or run_folder(spark, "access-history")
     history.write.mode("errorifexists").parquet(f"{out}/history")
     history = spark.read.parquet(f"{out}/history")
-    rows = (history.join(known_studies(t.orgs, t.studies, lowest_org=True), ["org_name", "study_name"])
+    names = known_studies(t.orgs, t.studies).select("study_id", "org_name", "study_name")
+    recorded = t.study_access.join(names, "study_id").select("org_name", "study_name", "content_hash")
+    rows = (history.join(recorded, ["org_name", "study_name", "content_hash"], "left_anti")
+            .join(names.groupBy("org_name", "study_name").agg(F.min("study_id").alias("study_id")), ["org_name", "study_name"])
             .select("study_id", "content_hash", "first_snapshot"))
-    empty = spark.createDataFrame([], "id bigint")
-    (assign_ids(rows, empty, [F.col("first_snapshot"), F.col("study_id"), F.col("content_hash")])
-     .select("id", "study_id", "content_hash").write.mode("errorifexists").parquet(f"{out}/study_access.parquet"))
+    fresh = assign_ids(rows, t.study_access, [F.col("first_snapshot"), F.col("study_id"), F.col("content_hash")])
+    (t.study_access.unionByName(fresh.select("id", "study_id", "content_hash")).write.mode("errorifexists").parquet(f"{out}/study_access.parquet"))
     return history
 
 

@@ -46,7 +46,7 @@ def sync_permissions(t: Tables, c: Catalog, out: str, mode: str = "additive", gr
     below ``out``."""
     tc = t.with_catalog(c)
     desired = grants.desired_grants(tc.orgs, tc.studies, tc.study_versions, tc.version_files, tc.blobs,
-                                    tc.listing_snapshots)
+                                    None, study_access=tc.study_access)
     if mode == "replace":
         nxt = grants.replace_grants(desired, t.authorities)
     else:

@@ -274,8 +274,7 @@ def version_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 VERSION_FIRST_SEEN_SQL = f"""
 WITH fp AS ({STUDY_FINGERPRINTS_SQL}),
-ro AS (SELECT org_name, min(id) AS org_id FROM orgs GROUP BY org_name),
-nm AS (SELECT s.id AS study_id, ro.org_name, s.study_name FROM studies s JOIN ro ON ro.org_id = s.org_id)
+nm AS (SELECT s.id AS study_id, o.org_name, s.study_name FROM studies s JOIN orgs o ON o.id = s.org_id)
 SELECT v.id AS study_version_id, v.study_id, min(fp.snapshot_id) AS first_snapshot,
        max(fp.snapshot_id) AS last_snapshot, count(fp.snapshot_id) AS snapshots
 FROM study_versions v LEFT JOIN nm ON nm.study_id = v.study_id

@@ -46,11 +46,10 @@ def _sql():
     from studyflow.plans.listing import STUDY_FINGERPRINTS_SQL, STUDY_ROWS_SQL
     new_fp = f"""
 WITH fp AS ({STUDY_FINGERPRINTS_SQL}),
-ro AS (SELECT org_name, min(id) AS org_id FROM orgs GROUP BY org_name),
-k AS (SELECT s.id AS study_id, ro.org_name, s.study_name, s.available FROM studies s JOIN ro ON ro.org_id = s.org_id)
-SELECT fp.org_name, fp.study_name, fp.fingerprint, min(fp.snapshot_id) AS first_snapshot
-FROM fp LEFT JOIN k USING (org_name, study_name)
-WHERE NOT EXISTS (SELECT 1 FROM study_versions v WHERE v.study_id = k.study_id AND v.aggregate_hash = fp.fingerprint)
+seen AS (SELECT o.org_name, s.study_name, v.aggregate_hash AS fingerprint
+         FROM study_versions v JOIN studies s ON s.id = v.study_id JOIN orgs o ON o.id = s.org_id)
+SELECT org_name, study_name, fingerprint, min(snapshot_id) AS first_snapshot
+FROM fp ANTI JOIN seen USING (org_name, study_name, fingerprint)
 GROUP BY ALL
 """
     incremental = f"""

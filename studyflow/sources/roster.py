@@ -13,14 +13,16 @@ def read_roster(spark: SparkSession, path: str, header_map: dict[str, str] | Non
                 first_row: int = 2) -> DataFrame:
     """Read a roster CSV with every column as text and a ``row_no`` in sheet order.
 
+    Values keep their case, spaces, quotes and line breaks; empty ones are empty text.
+
     ``header_map`` renames sheet headers to column names (for example
     ``{"Approved in portal": "approved_in_portal"}``). Sheet order decides which row of a
     repeated email wins, so ``row_no`` is fixed at read time: file order is kept by the
     read's partition and row positions, then numbered from ``first_row`` (the row below
     the header). The file is read as one unsplit input so positions follow the sheet."""
     raw = (spark.read.option("header", True).option("multiLine", True).option("inferSchema", False)
-           .option("escape", '"')
-           .csv(path))
+           .option("escape", '"').option("nullValue", "\0")
+           .csv(path)).na.fill("")
     names = [(header_map or {}).get(c, c) for c in raw.columns]
     typed = raw.select(*[F.col(f"`{c}`").cast(T.StringType()).alias(n) for c, n in zip(raw.columns, names)])
     positioned = typed.withColumn("_position", F.monotonically_increasing_id())

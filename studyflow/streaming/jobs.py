@@ -153,7 +153,7 @@ def streaming_new_versions(listing: DataFrame, orgs: DataFrame, studies: DataFra
     snapshot. A snapshot whose pages come in several micro-batches is fingerprinted again with
     all of them, and its last fingerprints hold. Replayed batches write nothing twice."""
     spark = listing.sparkSession
-    known = cat.known_studies(orgs, studies, lowest_org=True).select("study_id", "org_name", "study_name")
+    known = cat.known_studies(orgs, studies).select("study_id", "org_name", "study_name")
     existing = (versions.select("study_id", F.col("aggregate_hash").alias("fingerprint"))
                 .join(known, "study_id").select("org_name", "study_name", "fingerprint"))
     pages = Pages(spark, f"{out}/pages")
