@@ -24,6 +24,8 @@ LETTERS = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <=
 STOP = b"."
 #: Bytes of text that are split into words at once.
 CHUNK = 1 << 22
+#: Places whose phrases are told apart at once.
+PLACES = 1 << 21
 
 FOUND = columns(slot="long", bits="long")
 COUNTED = columns(lang="string", phrase="string", size="int", n="long")
@@ -63,31 +65,35 @@ def mined(words: np.ndarray, spelled: list[bytes], lang: str, longest: int,
           keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """The phrases of one to ``longest`` words that ``keep``, given their hashes and counts, lets through.
 
-    Yields, for each length: it, the phrases' first places in ``words``, their counts and hashes. A longer phrase is only
-    looked at where both phrases that it begins and ends with were kept."""
+    ``words`` ends with 0. Yields, in one or more parts for each length: it, the phrases' first places in ``words``,
+    their counts and hashes. A longer phrase is only looked at where both phrases that it begins and ends with were kept."""
     from xxhash import xxh64_intdigest
 
-    place = np.flatnonzero(words)
-    numbers, first, hashes = words[place].astype(np.int64), None, None
+    # Phrases that start at a place, numbered among the kept ones of the last length; at first, all words.
+    number, hashes = words, None
+    place = np.flatnonzero(words).astype(np.int32)
     for size in range(1, longest + 1):
-        if not len(place):
-            return
-        _, start, number, count = np.unique(numbers, return_index=True, return_inverse=True, return_counts=True)
-        start = place[start]
-        if size == 1:
-            seed = xxh64_intdigest(lang.encode())
-            made = np.array([xxh64_intdigest(spelled[w], seed) for w in words[start]], dtype=np.uint64)
-        else:
-            made = _mix(hashes[first[start]] * np.uint64(31) + hashes[first[start + 1]])
-        kept = keep(made, count)
-        yield size, start[kept], count[kept], made[kept]
-        # From here on, phrases are numbered among the kept ones.
-        among = np.where(kept, np.cumsum(kept) - 1, -1)[number]
-        first = np.full(len(words) + 1, -1, dtype=np.int32)
-        first[place] = among
-        hashes = made[kept]
-        place = place[(among >= 0) & (first[place + 1] >= 0)]
-        numbers = first[place].astype(np.int64) * len(hashes) + first[place + 1]
+        grown, found, made_before = np.full(len(number), -1, dtype=np.int32), [], 0
+        parts = -(-len(place) // PLACES) or 1
+        for part in range(parts):  # by first number, so that equal phrases meet
+            some = place[number[place] % parts == part] if parts > 1 else place
+            keys = number[some].astype(np.int64)
+            if size > 1:
+                keys = keys * len(hashes) + number[some + 1]
+            _, start, among, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            start = some[start]
+            if size == 1:
+                seed = xxh64_intdigest(lang.encode())
+                made = np.array([xxh64_intdigest(spelled[w], seed) for w in words[start]], dtype=np.uint64)
+            else:
+                made = _mix(hashes[number[start]] * np.uint64(31) + hashes[number[start + 1]])
+            kept = keep(made, count)
+            yield size, start[kept], count[kept], made[kept]
+            grown[some] = np.where(kept, np.cumsum(kept) - 1 + made_before, -1)[among]
+            made_before += int(kept.sum())
+            found.append(made[kept])
+        number, hashes = grown, np.concatenate(found)
+        place = place[(number[place] >= 0) & (number[place + 1] >= 0)]
 
 
 def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[Shard]:
@@ -112,7 +118,7 @@ def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[Shar
     yield shard
 
 
-def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_bytes: int = 1 << 25, filter_bits: int = 27,
+def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_bytes: int = 96_000_000, filter_bits: int = 27,
                      text: str = "text", lang: str = "lang") -> DataFrame:
     """(lang, phrase, size, n) of all phrases of up to ``longest`` words that occur ``minimum`` times in a language.
 
@@ -131,8 +137,8 @@ def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_byte
         for shard in _shards(batches, shard_bytes):
             support = -(-minimum * shard.size // max(total, 1))
             spelled = list(shard.vocabulary)
-            for name, words in shard.words.items():
-                for _, _, _, hashes in mined(np.concatenate(words), spelled, name, longest, lambda _, n: n >= support):
+            for name in list(shard.words):
+                for _, _, _, hashes in mined(np.concatenate(shard.words.pop(name)), spelled, name, longest, lambda _, n: n >= support):
                     bit = np.unique(hashes >> np.uint64(64 - filter_bits))
                     slot, begin = np.unique(bit >> np.uint64(6), return_index=True)
                     bits = np.bitwise_or.reduceat(np.uint64(1) << (bit & np.uint64(63)), begin) if len(bit) else bit
@@ -153,8 +159,8 @@ def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_byte
 
         for shard in _shards(batches, shard_bytes):
             spelled = list(shard.vocabulary)
-            for name, words in shard.words.items():
-                words = np.concatenate(words)
+            for name in list(shard.words):
+                words = np.concatenate(shard.words.pop(name))
                 yield _counted(name, [""], 0, [np.count_nonzero(words)])
                 for size, start, n, _ in mined(words, spelled, name, longest, candidate):
                     for i in range(0, len(start), 1 << 16):

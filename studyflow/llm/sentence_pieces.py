@@ -33,8 +33,8 @@ class MergeEncoder:
     """Ids of texts under the model file ``path``, equal to those of the sentencepiece library.
 
     Where no piece has a space after another character, nothing merges across the start of a word, so that
-    words are encoded on their own and kept. ``most`` bounds the words and pairs kept, which are
-    dropped when there are more.
+    words are encoded on their own and kept. Each time that
+    ``most`` new ones are known, those not met since the last time are dropped.
     """
 
     def __init__(self, path: str, most: int = 250_000):

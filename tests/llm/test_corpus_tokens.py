@@ -73,7 +73,8 @@ def plain_collocations(docs, minimum, most):
 
 
 @pytest.mark.parametrize("shard_bytes, filter_bits, most", [(1 << 25, 27, 2000), (50_000, 10, 7)])
-def test_collocations_match_counts_of_all_phrases(spark, odd_dir, shard_bytes, filter_bits, most):
+def test_collocations_match_counts_of_all_phrases(monkeypatch, spark, odd_dir, shard_bytes, filter_bits, most):
+    monkeypatch.setattr(phrases, "PLACES", 1000 if most == 7 else phrases.PLACES)
     docs = read(spark, odd_dir, "documents").repartition(5)
     got = phrases.collocations(docs, 20, most=most, shard_bytes=shard_bytes, filter_bits=filter_bits)
     want = plain_collocations(docs.select("lang", "text").collect(), 20, most)
