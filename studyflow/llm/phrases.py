@@ -55,6 +55,12 @@ class Shard:
         self.words.setdefault(lang, []).append(np.append(numbers, np.int32(0)))
         self.size += sum(map(len, texts))
 
+    def spelled(self) -> list[bytes]:
+        """The words by number; no more texts can be added then."""
+        words = list(self.vocabulary)
+        self.vocabulary.clear()
+        return words
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
@@ -118,7 +124,7 @@ def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[Shar
     yield shard
 
 
-def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_bytes: int = 96_000_000, filter_bits: int = 27,
+def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_bytes: int = 1 << 26, filter_bits: int = 27,
                      text: str = "text", lang: str = "lang") -> DataFrame:
     """(lang, phrase, size, n) of all phrases of up to ``longest`` words that occur ``minimum`` times in a language.
 
@@ -136,7 +142,7 @@ def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_byte
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shard_bytes):
             support = -(-minimum * shard.size // max(total, 1))
-            spelled = list(shard.vocabulary)
+            spelled = shard.spelled()
             for name in list(shard.words):
                 for _, _, _, hashes in mined(np.concatenate(shard.words.pop(name)), spelled, name, longest, lambda _, n: n >= support):
                     bit = np.unique(hashes >> np.uint64(64 - filter_bits))
@@ -158,7 +164,7 @@ def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_byte
             return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
         for shard in _shards(batches, shard_bytes):
-            spelled = list(shard.vocabulary)
+            spelled = shard.spelled()
             for name in list(shard.words):
                 words = np.concatenate(shard.words.pop(name))
                 yield _counted(name, [""], 0, [np.count_nonzero(words)])
