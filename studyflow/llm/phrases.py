@@ -1,10 +1,11 @@
 """Collocations: phrases whose words stand together far more often than chance explains.
 
-Frequent phrases are found in two passes. Each shard of the texts is mined on its own, with a support lowered to
-its share of all text: a phrase that is frequent overall reaches its share in at least one shard. The phrases
-found anywhere are then counted exactly in all shards. They travel as a bit array of fixed size, which may
-let more phrases through to the count but loses none. Where shards are so many that the lowered support is 1,
-every phrase of words is counted.
+Frequent phrases are found in two passes. Each shard of the texts is mined on its own, with a support lowered in
+proportion: a phrase that is frequent overall must reach it in some shard. Shards report the hashes and counts of
+what they find. Together with the most that the other shards can hold of a phrase, these bound its count from
+above, and only phrases whose bound suffices are candidates. Their exact counts come from a second pass. With many
+shards the lowered support is 1 and the bound exact, so that hardly any other phrase is ever spelled out.
+Longer phrases are mined after pairs, and only where all their pairs are candidates.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,12 @@ STOP = b"."
 CHUNK = 1 << 22
 #: Places whose phrases are told apart at once.
 PLACES = 1 << 21
+#: Lengths of phrases that are mined in one pass; later passes look only at phrases made of earlier candidates.
+LEVELS = ((1, 2), (3, 1 << 10))
+#: Bytes of text whose phrases make up about one bucket of hashes.
+BUCKET = 1 << 23
 
+MINED = columns(bucket="long", hashes="binary", excess="binary")
 FOUND = columns(slot="long", bits="long")
 COUNTED = columns(lang="string", phrase="string", size="int", n="long")
 
@@ -68,8 +75,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def mined(words: np.ndarray, spelled: list[bytes], lang: str, longest: int,
-          keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """The phrases of one to ``longest`` words that ``keep``, given their hashes and counts, lets through.
+          keep: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The phrases of one to ``longest`` words that ``keep``, given their length, hashes and counts, lets through.
 
     ``words`` ends with 0. Yields, in one or more parts for each length: it, the phrases' first places in ``words``,
     their counts and hashes. A longer phrase is only looked at where both phrases that it begins and ends with were kept."""
@@ -93,11 +100,15 @@ def mined(words: np.ndarray, spelled: list[bytes], lang: str, longest: int,
                 made = np.array([xxh64_intdigest(spelled[w], seed) for w in words[start]], dtype=np.uint64)
             else:
                 made = _mix(hashes[number[start]] * np.uint64(31) + hashes[number[start + 1]])
-            kept = keep(made, count)
+            kept = keep(size, made, count)
             yield size, start[kept], count[kept], made[kept]
+            if size == longest:
+                continue
             grown[some] = np.where(kept, np.cumsum(kept) - 1 + made_before, -1)[among]
             made_before += int(kept.sum())
             found.append(made[kept])
+        if size == longest:
+            return
         number, hashes = grown, np.concatenate(found)
         place = place[(number[place] >= 0) & (number[place + 1] >= 0)]
 
@@ -124,51 +135,96 @@ def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[Shar
     yield shard
 
 
-def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_bytes: int = 1 << 26, filter_bits: int = 27,
+def _by_bucket(hashes: np.ndarray, excess: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Hashes with their numbers, as one row for each range of hashes."""
+    order = np.argsort(hashes)
+    hashes, excess = hashes[order], excess[order]
+    bucket, begin = np.unique(hashes >> np.uint64(64 - buckets), return_index=True)
+    spans = list(zip(begin.tolist(), [*begin[1:].tolist(), len(hashes)]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket.astype(np.int64)), *(pa.array([part[i:j].tobytes() for i, j in spans], pa.binary())
+                                              for part in (hashes, excess))], MINED.names)
+
+
+def _candidates(mined_rows: DataFrame, least: int, kind: str, filter_bits: int) -> np.ndarray:
+    """A bit for each hash whose numbers add up to ``least``, set by its first ``filter_bits`` bits."""
+
+    def union(table: pa.Table) -> pa.Table:
+        hashes, excess = (np.frombuffer(b"".join(table[name].to_pylist()), dtype)
+                          for name, dtype in (("hashes", np.uint64), ("excess", kind)))
+        order = np.argsort(hashes)
+        hashes, excess = hashes[order], excess[order].astype(np.int64)
+        begin = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        bit = np.unique(hashes[begin][np.add.reduceat(excess, begin) >= least] >> np.uint64(64 - filter_bits))
+        slot, begin = np.unique(bit >> np.uint64(6), return_index=True)
+        bits = np.bitwise_or.reduceat(np.uint64(1) << (bit & np.uint64(63)), begin) if len(bit) else bit
+        return pa.table([pa.array(slot.astype(np.int64)), pa.array(bits.view(np.int64))], names=FOUND.names)
+
+    found = mined_rows.groupBy("bucket").applyInArrow(union, FOUND).toArrow()
+    bits = np.zeros(1 << (filter_bits - 6), dtype=np.uint64)
+    bits[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_bytes: int = 1 << 24, filter_bits: int = 27,
                      text: str = "text", lang: str = "lang") -> DataFrame:
     """(lang, phrase, size, n) of all phrases of up to ``longest`` words that occur ``minimum`` times in a language.
 
     The phrase of no words stands for the number of all words. Shards have about ``shard_bytes`` of text, which bounds a
-    task's memory; the phrases found in them are passed on in 2 to the power of ``filter_bits`` bits.
+    task's memory; the candidates are passed on in 2 to the power of ``filter_bits`` bits, which may let other
+    phrases through to the exact count but loses none.
     """
     spark = docs.sparkSession
     ship_package(spark)
     source = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                          F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Fewer, larger shards keep the lowered support high.
-    source = source.coalesce(max(spark.sparkContext.defaultParallelism, -(-total // shard_bytes)))
-
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, shard_bytes):
-            support = -(-minimum * shard.size // max(total, 1))
-            spelled = shard.spelled()
-            for name in list(shard.words):
-                for _, _, _, hashes in mined(np.concatenate(shard.words.pop(name)), spelled, name, longest, lambda _, n: n >= support):
-                    bit = np.unique(hashes >> np.uint64(64 - filter_bits))
-                    slot, begin = np.unique(bit >> np.uint64(6), return_index=True)
-                    bits = np.bitwise_or.reduceat(np.uint64(1) << (bit & np.uint64(63)), begin) if len(bit) else bit
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(slot.astype(np.int64)), pa.array(bits.astype(np.uint64).view(np.int64))], FOUND.names)
-
-    found = source.mapInArrow(mine, FOUND).groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(1 << (filter_bits - 6), dtype=np.uint64)
-    table[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    known = spark.sparkContext.broadcast(table)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // shard_bytes))
+    source = source.coalesce(tasks)
+    # A task's last shard may be small. A phrase can stay unreported ``missed`` times in each shard; half of the
+    # minimum is left for what shards report.
+    shards = tasks + total // shard_bytes
+    missed = minimum // 2 // shards
+    least = max(minimum - missed * shards, 1)
+    kind = np.min_scalar_type(least).str
+    buckets = min(max((total // BUCKET).bit_length(), 4), filter_bits - 6)
+
+    def among(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        bit = hashes >> np.uint64(64 - filter_bits)
+        return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+    def mine(known: Broadcast, first: int, last: int):
+        """Reports phrases of ``first`` to ``last`` words; shorter ones have to be candidates."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def keep(size: int, hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
+                return n > missed if size >= first else among(known.value, hashes)
+
+            for shard in _shards(batches, shard_bytes):
+                spelled = shard.spelled()
+                for name in list(shard.words):
+                    for size, _, n, hashes in mined(np.concatenate(shard.words.pop(name)), spelled, name, last, keep):
+                        if size >= first:
+                            yield _by_bucket(hashes, np.minimum(n - missed, least).astype(kind), buckets)
+
+        return run
+
+    candidates = np.zeros(1 << (filter_bits - 6), dtype=np.uint64)
+    for first, last in LEVELS:
+        if first <= longest:
+            known = spark.sparkContext.broadcast(candidates)
+            rows = source.mapInArrow(mine(known, first, min(last, longest)), MINED)
+            candidates = candidates | _candidates(rows, least, kind, filter_bits)
+    known = spark.sparkContext.broadcast(candidates)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known.value
-
-        def candidate(hashes: np.ndarray, _) -> np.ndarray:
-            bit = hashes >> np.uint64(64 - filter_bits)
-            return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-
         for shard in _shards(batches, shard_bytes):
             spelled = shard.spelled()
             for name in list(shard.words):
                 words = np.concatenate(shard.words.pop(name))
                 yield _counted(name, [""], 0, [np.count_nonzero(words)])
-                for size, start, n, _ in mined(words, spelled, name, longest, candidate):
+                for size, start, n, _ in mined(words, spelled, name, longest,
+                                               lambda _, hashes, __: among(known.value, hashes)):
                     for i in range(0, len(start), 1 << 16):
                         rows = words[start[i:i + (1 << 16), None] + np.arange(size)].tolist()
                         yield _counted(name, [b" ".join([spelled[w] for w in row]).decode() for row in rows], size,
