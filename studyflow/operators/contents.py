@@ -9,12 +9,75 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyflow.functions.text import text_lines
+from studyflow.functions.text import strip_ws, text_lines
+from studyflow.operators.portal import SAMPLES_FILE, version_samples
 from studyflow.operators.versions import active_versions, import_candidates
 from studyflow.session import stored
-from studyflow.sources.blobs import verified_texts
+from studyflow.sources.blobs import good_contents, verified_texts
 
 MUTATIONS_FILE = "data_mutations_extended.txt"
+CASE_LISTS = "case_lists/"
+CASES_KEY = "case_list_ids:"
+
+
+def mutations(texts: DataFrame) -> DataFrame:
+    """``(content_hash, gene, sample)`` of the lines of mutation files that name both."""
+    table = (texts.select("content_hash", _uncommented().alias("lines"))
+             .withColumn("header", F.split(F.get("lines", F.lit(0)), "\t")))
+
+    def position(name: str) -> Column:
+        return F.array_position("header", F.lit(name)).cast("int") - 1
+
+    cell = F.split("line", "\t", -1)
+    return (table.select("content_hash", position("Hugo_Symbol").alias("g"),
+                         position("Tumor_Sample_Barcode").alias("s"), F.posexplode("lines").alias("pos", "line"))
+            .filter("pos > 0 AND g >= 0 AND s >= 0")
+            .select("content_hash", F.get(cell, F.col("g")).alias("gene"), F.get(cell, F.col("s")).alias("sample"))
+            .filter("gene <> '' AND sample <> ''"))
+
+
+def _uncommented() -> Column:
+    return F.filter(text_lines("content"), lambda x: ~x.startswith("#"))
+
+
+def listed_cases(texts: DataFrame) -> DataFrame:
+    """``(content_hash, sample)`` for each mention of a sample in case lists.
+
+    Samples follow the first ``case_list_ids:``, separated by tabs, also on further lines up to one with a colon."""
+    # The position of the first line that has the key, and of the next one with a colon; 0 if there is none.
+    start = F.array_position(F.transform("lines", lambda x: x.startswith(CASES_KEY)), F.lit(True)).cast("int")
+    after = F.slice("lines", F.col("start") + 1, F.greatest(F.size("lines"), F.lit(1)))
+    end = F.array_position(F.transform("after", lambda x: x.contains(":")), F.lit(True)).cast("int")
+    first = F.substring(F.get("lines", F.col("start") - 1), len(CASES_KEY) + 1, 1 << 30)
+    more = F.when(F.col("end") > 0, F.slice("after", 1, F.greatest(F.col("end") - 1, F.lit(0)))).otherwise(F.col("after"))
+    return (texts.select("content_hash", _uncommented().alias("lines")).withColumn("start", start).filter("start > 0")
+            .withColumn("after", after).withColumn("end", end)
+            .select("content_hash", F.explode(F.concat(F.array(first), more)).alias("line"))
+            .select("content_hash", F.explode(F.split("line", "\t")).alias("sample"))
+            .select("content_hash", strip_ws("sample").alias("sample")).filter("sample <> ''"))
+
+
+def sample_reference_check(version_files: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Samples that a version's mutation file or case lists name although its clinical file does not define them.
+
+    Versions without a readable clinical file are not checked."""
+    path = F.col("file_path")
+    files = version_files.filter(path.isin(SAMPLES_FILE, MUTATIONS_FILE) | path.startswith(CASE_LISTS)).select(
+        "study_version_id", "file_path", "content_hash").distinct()
+    texts = verified_texts(blobs, files)
+    clinical = files.filter(path == SAMPLES_FILE)
+    checked = clinical.join(texts.frame.select("content_hash"), "content_hash", "left_semi").select("study_version_id")
+
+    def named(chosen: Column, find) -> DataFrame:
+        # Each content is read once, however many versions have it.
+        some = files.filter(chosen).join(checked, "study_version_id", "left_semi")
+        counts = (find(good_contents(texts, some)).groupBy("content_hash", F.col("sample").alias("sample_id"))
+                  .agg(F.count(F.lit(1)).alias("mentions")))
+        return some.join(counts, "content_hash")
+
+    return (named(path == MUTATIONS_FILE, mutations).unionByName(named(path.startswith(CASE_LISTS), listed_cases))
+            .join(version_samples(clinical, texts), ["study_version_id", "sample_id"], "left_anti")
+            .select("study_version_id", "file_path", "sample_id", "mentions"))
 
 
 def gene_mutation_frequency(versions: DataFrame, version_files: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -25,21 +88,8 @@ def gene_mutation_frequency(versions: DataFrame, version_files: DataFrame, blobs
     files = stored(active_versions(versions).join(version_files.filter(F.col("file_path") == MUTATIONS_FILE),
                                                   "study_version_id")
                    .select("study_id", "content_hash").distinct(), "mutation-files")
-    lines = F.filter(text_lines("content"), lambda x: ~x.startswith("#"))
-    table = (verified_texts(blobs, files).frame.select("content_hash", lines.alias("lines"))
-             .withColumn("header", F.split(F.get("lines", F.lit(0)), "\t")))
-
-    def position(name: str) -> Column:
-        return F.array_position("header", F.lit(name)).cast("int") - 1
-
-    cell = F.split("line", "\t", -1)
-    counted = (table.select("content_hash", position("Hugo_Symbol").alias("g"),
-                            position("Tumor_Sample_Barcode").alias("s"), F.posexplode("lines").alias("pos", "line"))
-               .filter("pos > 0 AND g >= 0 AND s >= 0")
-               .select("content_hash", F.get(cell, F.col("g")).alias("gene"), F.get(cell, F.col("s")).alias("sample"))
-               .filter("gene <> '' AND sample <> ''")
-               .groupBy("content_hash", "gene", "sample").agg(F.count(F.lit(1)).alias("n")))
-    counted = stored(counted, "mutations")
+    counted = stored(mutations(verified_texts(blobs, files).frame).groupBy("content_hash", "gene", "sample")
+                     .agg(F.count(F.lit(1)).alias("n")), "mutations")
     samples = counted.groupBy("content_hash").agg(F.count_distinct("sample").alias("samples"))
     genes = counted.groupBy("content_hash", "gene").agg(
         F.sum("n").alias("mutations"), F.count(F.lit(1)).alias("mutated_samples"))

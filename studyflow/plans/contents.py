@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from studyflow.operators import contents
+from studyflow.plans.access import _strip
 from studyflow.plans.catalog import BLOCK_HASH
 from studyflow.plans.reports import ACTIVE_VERSIONS_SQL, IMPORT_CANDIDATES_SQL
 from studyflow.sources.tables import Tables
@@ -16,6 +17,12 @@ def gene_mutation_frequency(spark: SparkSession, root: str) -> DataFrame:
     return contents.gene_mutation_frequency(t.study_versions, t.version_files, t.blobs)
 
 
+def sample_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """Samples that a version's files name but its clinical file does not define, which the portal would reject."""
+    t = Tables(spark, root)
+    return contents.sample_reference_check(t.version_files, t.blobs)
+
+
 def release_preview(spark: SparkSession, root: str) -> DataFrame:
     """What tonight's import would change in each study, file by file, for curators to check."""
     t = Tables(spark, root)
@@ -39,6 +46,27 @@ SELECT study_id, gene, count(*) AS mutations, count(DISTINCT sample) AS mutated_
 FROM k GROUP BY study_id, gene
 """
 
+SAMPLE_REFERENCE_CHECK_SQL = f"""
+WITH g AS ({_GOOD}),
+t AS (SELECT DISTINCT v.study_version_id, v.file_path,
+             list_filter(regexp_split_to_array(decode(g.content), '[\\r\\n]'), lambda x: x <> '' AND x[1] <> '#') AS l
+      FROM version_files v JOIN g USING (content_hash)),
+c AS (SELECT study_version_id, list_transform(l, lambda x: string_split(x, chr(9))[1]) AS defined
+      FROM t WHERE file_path = 'data_clinical_sample.txt'),
+r AS (SELECT study_version_id, file_path, string_split(l[1], chr(9)) AS h, string_split(unnest(l[2:]), chr(9)) AS c
+      FROM t WHERE file_path = 'data_mutations_extended.txt'),
+n AS (SELECT study_version_id, file_path, regexp_extract(chr(10) || array_to_string(l, chr(10)) || chr(10),
+               '\\ncase_list_ids:([^\\n]*\\n(?:[^:\\n]*\\n)*)', 1) AS ids
+      FROM t WHERE starts_with(file_path, 'case_lists/')),
+m AS (SELECT study_version_id, file_path, c[list_position(h, 'Tumor_Sample_Barcode')] AS sample_id
+      FROM r WHERE c[list_position(h, 'Hugo_Symbol')] <> ''
+      UNION ALL
+      SELECT study_version_id, file_path, {_strip("s")} FROM (
+        SELECT study_version_id, file_path, unnest(regexp_split_to_array(ids, '[\\t\\n]')) AS s FROM n))
+SELECT study_version_id, file_path, sample_id, count(*) AS mentions
+FROM m JOIN c USING (study_version_id) WHERE sample_id <> '' AND NOT list_contains(defined, sample_id) GROUP BY ALL
+"""
+
 RELEASE_PREVIEW_SQL = f"""
 WITH c AS ({IMPORT_CANDIDATES_SQL}), a AS ({ACTIVE_VERSIONS_SQL}),
 n AS (SELECT DISTINCT study_id, file_path, content_hash FROM c JOIN version_files USING (study_version_id)),

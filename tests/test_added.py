@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duckdb_frame
-from studyflow.plans import access, catalog, contents, listing
+from studyflow.plans import access, catalog, contents, history, listing, lookup
 
 CASES = [
     (access.stale_access_lists, access.STALE_ACCESS_LISTS_SQL),
@@ -16,6 +16,11 @@ CASES = [
     (contents.gene_mutation_frequency, contents.GENE_MUTATION_FREQUENCY_SQL),
     (access.access_periods, access.ACCESS_PERIODS_SQL),
     (contents.release_preview, contents.RELEASE_PREVIEW_SQL),
+    (contents.sample_reference_check, contents.SAMPLE_REFERENCE_CHECK_SQL),
+    (lookup.lookup_catalog, lookup.LOOKUP_CATALOG_SQL),
+    (history.moved_studies, history.MOVED_STUDIES_SQL),
+    (history.serving_periods, history.SERVING_PERIODS_SQL),
+    (history.open_data_problems, history.OPEN_DATA_PROBLEMS_SQL),
 ]
 
 
