@@ -156,9 +156,11 @@ def shared_encoder(path: str) -> MergeEncoder:
     return MergeEncoder(path)
 
 
-def encoded(docs: DataFrame, model: str, end: bool = True, text: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, model: str, end: bool = True, text: str = "text", decode: bool = False) -> DataFrame:
     """``docs`` in the struct ``row``, with ``ids``: the ids of each whole text, and the end id if ``end``.
 
+    With ``decode``, the same workers also give ``decoded``: the text that the ids stand for.
+
     Null texts count as empty and have the end id alone; repeated rows are encoded each time; an empty
     table gives an empty one. ``model`` is the path of a model file that every worker can read.
     """
@@ -166,9 +168,10 @@ def encoded(docs: DataFrame, model: str, end: bool = True, text: str = "text") -
         encoder = shared_encoder(model)
         last = np.array([encoder.model.eos_id()] if end else [], dtype=np.int32)
         for texts in batches:
-            yield [(np.append(encoder.encode(t), last),) for t in texts]
+            ids = [np.append(encoder.encode(t), last) for t in texts]
+            yield [(i, encoder.model.decode(i.tolist())) for i in ids] if decode else [(i,) for i in ids]
 
-    return map_texts(docs, text, run, columns(ids="ints"))
+    return map_texts(docs, text, run, columns(ids="ints", decoded="string") if decode else columns(ids="ints"))
 
 
 def decoded(rows: DataFrame, model: str, ids: str = "ids") -> DataFrame:
@@ -199,8 +202,7 @@ def model_file(name: str = "piece_bpe_32k.model") -> str:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, decode it again, and report digests of its ids and of the decoded text."""
-    ids = encoded(read(spark, root, "documents").select("doc_id", "text"), model_file()).select("row.doc_id", "ids")
-    return decoded(ids, model_file()).select(
-        "row.doc_id", F.size("row.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("row.ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    return encoded(read(spark, root, "documents").select("doc_id", "text"), model_file(), decode=True).select(
+        "row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
