@@ -80,16 +80,22 @@ def sample_reference_check(version_files: DataFrame, blobs: DataFrame) -> DataFr
             .select("study_version_id", "file_path", "sample_id", "mentions"))
 
 
+def served_mutations(versions: DataFrame, version_files: DataFrame, blobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(study_id, content_hash)`` of the mutation files of loaded versions, and what each readable one
+    holds: ``n`` lines per ``(content_hash, gene, sample)``."""
+    files = stored(active_versions(versions).join(version_files.filter(F.col("file_path") == MUTATIONS_FILE),
+                                                  "study_version_id")
+                   .select("study_id", "content_hash").distinct(), "mutation-files")
+    return files, stored(mutations(verified_texts(blobs, files).frame).groupBy("content_hash", "gene", "sample")
+                         .agg(F.count(F.lit(1)).alias("n")), "mutations")
+
+
 def gene_mutation_frequency(versions: DataFrame, version_files: DataFrame, blobs: DataFrame) -> DataFrame:
     """Per study and gene of the loaded version: mutations, samples that carry one, and their share.
 
     The first line names the columns, in any order. Lines without a gene or a sample do not count;
     studies without a readable file or without both columns are left out."""
-    files = stored(active_versions(versions).join(version_files.filter(F.col("file_path") == MUTATIONS_FILE),
-                                                  "study_version_id")
-                   .select("study_id", "content_hash").distinct(), "mutation-files")
-    counted = stored(mutations(verified_texts(blobs, files).frame).groupBy("content_hash", "gene", "sample")
-                     .agg(F.count(F.lit(1)).alias("n")), "mutations")
+    files, counted = served_mutations(versions, version_files, blobs)
     samples = counted.groupBy("content_hash").agg(F.count_distinct("sample").alias("samples"))
     genes = counted.groupBy("content_hash", "gene").agg(
         F.sum("n").alias("mutations"), F.count(F.lit(1)).alias("mutated_samples"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyflow.operators import contents
+from studyflow.operators import co_occurrence, contents
 from studyflow.plans.access import _strip
 from studyflow.plans.catalog import BLOCK_HASH
 from studyflow.plans.reports import ACTIVE_VERSIONS_SQL, IMPORT_CANDIDATES_SQL
@@ -17,6 +17,12 @@ def gene_mutation_frequency(spark: SparkSession, root: str) -> DataFrame:
     return contents.gene_mutation_frequency(t.study_versions, t.version_files, t.blobs)
 
 
+def gene_co_occurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Gene pairs of each served study, with how far their common mutations depart from chance."""
+    t = Tables(spark, root)
+    return co_occurrence.gene_co_occurrence(t.study_versions, t.version_files, t.blobs)
+
+
 def sample_reference_check(spark: SparkSession, root: str) -> DataFrame:
     """Samples that a version's files name but its clinical file does not define, which the portal would reject."""
     t = Tables(spark, root)
@@ -31,7 +37,8 @@ def release_preview(spark: SparkSession, root: str) -> DataFrame:
 
 _GOOD = f"SELECT DISTINCT content_hash, content FROM blobs WHERE {BLOCK_HASH} = content_hash"
 
-GENE_MUTATION_FREQUENCY_SQL = f"""
+#: One row per line of a served study's mutation file that names a gene and a sample.
+MUTATION_LINES_SQL = f"""
 WITH f AS (
   SELECT DISTINCT a.study_id, g.content_hash,
          list_filter(regexp_split_to_array(decode(g.content), '[\\r\\n]'), lambda x: x <> '' AND x[1] <> '#') AS l
@@ -39,8 +46,12 @@ WITH f AS (
   WHERE v.file_path = 'data_mutations_extended.txt'),
 r AS (SELECT study_id, string_split(l[1], chr(9)) AS h, string_split(unnest(l[2:]), chr(9)) AS c FROM f),
 m AS (SELECT study_id, c[list_position(h, 'Hugo_Symbol')] AS gene,
-             c[list_position(h, 'Tumor_Sample_Barcode')] AS sample FROM r),
-k AS (SELECT * FROM m WHERE gene <> '' AND sample <> '')
+             c[list_position(h, 'Tumor_Sample_Barcode')] AS sample FROM r)
+SELECT * FROM m WHERE gene <> '' AND sample <> ''
+"""
+
+GENE_MUTATION_FREQUENCY_SQL = f"""
+WITH k AS ({MUTATION_LINES_SQL})
 SELECT study_id, gene, count(*) AS mutations, count(DISTINCT sample) AS mutated_samples,
        count(DISTINCT sample) / (SELECT count(DISTINCT sample) FROM k s WHERE s.study_id = k.study_id) AS frequency
 FROM k GROUP BY study_id, gene
