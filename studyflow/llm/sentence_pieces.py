@@ -89,7 +89,10 @@ class MergeEncoder:
         window = text[at:at + 4 * self.longest]
         found, end = [], 0
         for last, piece in self.automaton.iter_long(window):
-            found += [*window[end:last + 1 - len(piece)], piece]
+            start = last + 1 - len(piece)
+            if start > end:
+                found += window[end:start]
+            found.append(piece)
             end = last + 1
         found += window[end:]
         if at + len(window) < len(text):  # the last ones may go on behind the window
@@ -105,16 +108,22 @@ class MergeEncoder:
         ahead, last, out, at = self._ahead(text, 0), "", [], 0
         failed = None
         while at < size:
-            piece = ahead.pop() if ahead else (ahead := self._ahead(text, at)).pop()
-            while not (pairs[last, piece] if (last, piece) in pairs else self.compatible(last, piece)) or (
-                    failed and failed[at + len(piece) >> 3] >> (at + len(piece) & 7) & 1):
+            if not ahead:
+                ahead = self._ahead(text, at)
+            piece = ahead.pop()
+            while True:
+                pair = last, piece
+                if (pairs[pair] if pair in pairs else self.compatible(last, piece)) and not (
+                        failed and failed[at + len(piece) >> 3] >> (at + len(piece) & 7) & 1):
+                    break
                 ahead = None
                 piece = prefixes[piece] if piece in prefixes else self.shorter(piece)
                 while piece is None:  # nothing fits here: take the last piece back
                     failed = failed or bytearray(size // 8 + 1)
                     failed[at >> 3] |= 1 << (at & 7)
                     at -= len(last)
-                    piece = self.shorter(out.pop())
+                    out.pop()
+                    piece = prefixes[last] if last in prefixes else self.shorter(last)
                     last = out[-1] if out else ""
             out.append(piece)
             at += len(piece)
