@@ -105,13 +105,17 @@ class SyncResult:
     rejects: DataFrame
 
 
-def blobs_to_fetch(rows: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Hashes of the listing without a verified stored copy: 'missing' or 'corrupt'."""
+def blobs_to_fetch(rows: DataFrame, blobs: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Hashes of the listing without a verified stored copy: 'missing' or 'corrupt'.
+
+    With ``index`` (``content_hash``, ``verified``), the stored contents are neither read nor hashed."""
     wanted = rows.groupBy("content_hash").agg(F.max("remote_path").alias("remote_path"))
-    state = blob_state(blobs)
-    reason = F.when(F.col("good_copies").isNull(), "missing").otherwise("corrupt")
-    return (wanted.join(state, "content_hash", "left")
-            .filter(F.col("good_copies").isNull() | (F.col("good_copies") == 0))
+    if index is None:
+        index = blob_state(blobs).select("content_hash", (F.col("good_copies") > 0).alias("verified"))
+    verified = F.col("verified")
+    reason = F.when(verified.isNull(), "missing").otherwise("corrupt")
+    return (wanted.join(index.select("content_hash", "verified"), "content_hash", "left")
+            .filter(verified.isNull() | ~verified)
             .select("content_hash", reason.alias("reason"), "remote_path"))
 
 
@@ -198,10 +202,10 @@ def sync(raw: DataFrame, blobs: DataFrame, catalog: Catalog, texts=None) -> Sync
     return SyncResult(next_catalog, summary, blobs_to_fetch(rows, blobs), rejects)
 
 
-def fetch_backlog_by_org(rows: DataFrame, blobs: DataFrame) -> DataFrame:
+def fetch_backlog_by_org(rows: DataFrame, blobs: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Per org of a listing: hashes still to fetch (missing or corrupt) and their bytes,
     a hash counting once per org at its greatest listed size."""
-    fetch = blobs_to_fetch(rows, blobs).select("content_hash", "reason")
+    fetch = blobs_to_fetch(rows, blobs, index).select("content_hash", "reason")
     per_org = rows.groupBy("org_name", "content_hash").agg(F.max("size_bytes").alias("_size"))
     return (per_org.join(fetch, "content_hash")
             .groupBy("org_name")

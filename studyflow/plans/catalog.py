@@ -125,9 +125,11 @@ def assign_version_ids(spark: SparkSession, root: str) -> DataFrame:
     return ids.select("org_name", "study_name", "study_version_id")
 
 
-def blobs_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+def blobs_to_fetch(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    """Hashes of the newest listing to fetch. ``index`` names a folder that ``blob_store_index`` wrote; with it, no
+    stored content is read."""
     t = Tables(spark, root)
-    return ops.blobs_to_fetch(_newest_rows(t), t.blobs)
+    return ops.blobs_to_fetch(_newest_rows(t), t.blobs, index and blob_ops.read_index(spark, index))
 
 
 def content_hashes(spark: SparkSession, root: str) -> DataFrame:
@@ -294,10 +296,10 @@ WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.org_name = fp.org_name AND k.study_nam
 """
 
 
-def fetch_backlog_by_org(spark: SparkSession, root: str) -> DataFrame:
-    """Per org of the newest listing: hashes and bytes still to fetch."""
+def fetch_backlog_by_org(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    """Per org of the newest listing: hashes and bytes still to fetch; ``index`` as in ``blobs_to_fetch``."""
     t = Tables(spark, root)
-    return ops.fetch_backlog_by_org(_newest_rows(t), t.blobs)
+    return ops.fetch_backlog_by_org(_newest_rows(t), t.blobs, index and blob_ops.read_index(spark, index))
 
 
 FETCH_BACKLOG_BY_ORG_SQL = f"""

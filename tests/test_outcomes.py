@@ -47,3 +47,14 @@ def test_new_studies_are_appended_with_their_new_orgs(spark):
     added = [r for r in after if r["id"] not in before]
     assert {(orgs[r["org_id"]], r["study_name"]) for r in added} == found and len(added) == len(found) > 0
     assert min(r["id"] for r in added) > max(before) and all(r["available"] for r in added)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_fetch_lists_from_the_index_read_no_contents(spark, name):
+    root, out = os.path.join(data_root(), name), run_folder(spark, "index-test")
+    add_to_index(Tables(spark, root).blobs, out)
+    for job, sql in ((catalog.blobs_to_fetch, catalog.BLOBS_TO_FETCH_SQL),
+                     (catalog.fetch_backlog_by_org, catalog.FETCH_BACKLOG_BY_ORG_SQL)):
+        found = job(spark, root, out)
+        assert not any(file.endswith("blobs.parquet") for file in found.inputFiles())
+        assert_same(found, duckdb_frame(root, sql))
