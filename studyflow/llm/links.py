@@ -26,7 +26,8 @@ def blocks(members: DataFrame, most_rows: int, most_size: int) -> DataFrame:
              .where("n > 1").select("key", F.greatest(
                  F.ceil(F.col("n") / most_rows), F.ceil(F.col("total") / most_size)).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    return (members.join(sizes, "key").withColumn("block", block)
+    # Spark takes exploded rows to be as few as those before them, and would broadcast them.
+    return (members.hint("merge").join(sizes, "key").withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
             .drop("blocks", "other", "size"))

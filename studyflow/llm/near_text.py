@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, permutati
     same = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"x{i}") for i in range(2)]
     groups = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *same).where("n > 1")
               .groupBy("n", "x0", "x1").agg(F.min("key").alias("key")).select("key"))
-    met = blocks(members.join(groups, "key"), most_rows, 2_000_000)
+    met = blocks(members.hint("merge").join(groups, "key"), most_rows, 2_000_000)
 
     def link(group: dict[str, list]) -> list[tuple]:
         ids = group["id"]

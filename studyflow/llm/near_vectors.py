@@ -114,7 +114,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, tables: int
     same = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"x{i}") for i in range(2)]
     groups = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *same).where("n > 1")
               .groupBy("n", "x0", "x1").agg(F.min("key").alias("key")).select("key"))
-    members = stored(members.join(groups, "key"), "near-vector-groups")
+    members = stored(members.hint("merge").join(groups, "key"), "near-vector-groups")
     rows = (members.groupBy("id").agg(F.collect_set("key").alias("keys"))
             .join(classes.select("id", "copies"), "id")
             .join(source.select(F.col("vec_id").alias("id"), "embedding"), "id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from studyflow.llm import mixing, near_vectors, packing, sharding, warc
-from studyflow.llm.links import components
+from studyflow.llm.links import blocks, components
 from studyflow.session import run_folder
 
 
@@ -41,6 +41,12 @@ def test_reader_passes_over_damage_and_false_magic(tmp_path):
     assert found == ["urn:page:0", "urn:page:2"]
 
 
+def test_exploded_members_are_not_broadcast(spark):
+    members = spark.range(100).selectExpr("id", "1 AS size", "explode(sequence(id, id + 50)) AS key")
+    plan = blocks(members, 10, 1000)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
