@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from studyflow.functions.labels import AUTHORITY_PREFIX
 from studyflow.operators.access import (ADMINS, current_access_emails, recorded_access_files, study_authorities,
                                         text_inputs)
+from studyflow.session import stored
 from studyflow.sources.blobs import VerifiedContents
 
 
@@ -61,14 +62,19 @@ def missing_grants_substring(desired: DataFrame, authorities: DataFrame) -> Data
     """Legacy rule: a pair counts as held when the email holds any authority matching
     ``LIKE '%' || upper(identifier) || '%'`` (so ``_`` matches any one character).
 
-    Rather than pairing each desired grant with every authority its email holds (which is
-    quadratic for the admins, who hold grants everywhere), every held authority is
-    indexed by its substrings, and each desired grant looks up the longest literal run of
-    its pattern. Only authorities containing that run are tested with ``LIKE``.
+    Grants held exactly are set aside first. Rather than pairing each other one with every
+    authority its email holds (which is quadratic for the admins, who hold grants
+    everywhere), these authorities are indexed by their substrings, and each desired grant
+    looks up the longest literal run of its pattern. Only authorities containing that run
+    are tested with ``LIKE``.
     """
     want = (desired.select("email", F.upper("identifier").alias("_pattern"), "authority").distinct()
             .withColumn("_chunk", F.array_max(F.transform(
                 F.split("_pattern", "[_%]"), lambda c: F.struct(F.length(c).alias("n"), c.alias("s"))))["s"]))
+    exact = authorities.select("email", "authority", F.lit(True).alias("_exact")).distinct()
+    want = stored(want.join(exact, ["email", "authority"], "left")
+                  .where(~F.coalesce(F.col("_exact") & F.contains("authority", "_pattern"), F.lit(False)))
+                  .drop("_exact"), "wanted-grants")
     held = (authorities.select("email", F.col("authority").alias("_held"))
             .join(want.select("email").distinct(), "email", "left_semi").distinct())
     # Only substrings as long as some pattern's literal run can match; the set of lengths
@@ -80,7 +86,8 @@ def missing_grants_substring(desired: DataFrame, authorities: DataFrame) -> Data
         lambda w: F.transform(F.sequence(F.lit(1), F.greatest(n - w + 1, F.lit(1))),
                               lambda i: F.substring("_held", i, w))))
     index = held.select("email", "_held", F.explode(F.array_union(subs, F.array(F.lit("")))).alias("_chunk"))
-    matched = (want.join(index, ["email", "_chunk"])
+    # Spark takes exploded rows to be as few as those before them, and would broadcast them.
+    matched = (want.join(index.hint("merge"), ["email", "_chunk"])
                .filter(F.like(F.col("_held"), F.concat(
                    F.lit("%"), F.replace(F.col("_pattern"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))))
                .select("email", "_pattern").distinct())

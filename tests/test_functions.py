@@ -198,3 +198,18 @@ def test_exact_and_substring_rules(spark):
     legacy = sorted(map(tuple, missing_grants_substring(desired, held).collect()))
     assert exact == [("u@x.org", "portal:ABC"), ("v@x.org", "portal:A_C"), ("w@x.org", "portal:QQ")]
     assert legacy == [("w@x.org", "portal:QQ")]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_substrings_of_held_grants_are_not_broadcast(spark):
+    from studyflow.operators.grants import missing_grants_substring
+
+    desired = spark.createDataFrame([("abc", "u@x.org", "portal:ABC"), ("q", "u@x.org", "portal:Q")],
+                                    "identifier string, email string, authority string")
+    held = spark.createDataFrame([("u@x.org", "portal:ABC")], "email string, authority string")
+    missing = missing_grants_substring(desired, held)
+    assert [tuple(r) for r in missing.collect()] == [("u@x.org", "portal:Q")]
+    assert not [line for line in _plan(missing).splitlines() if "BroadcastHashJoin" in line and "_chunk" in line]
