@@ -92,12 +92,21 @@ def stale_users(roster: DataFrame, users: DataFrame) -> DataFrame:
                       & F.col("enabled").eqNullSafe(F.col("roster_enabled")))))
 
 
-def public_grants(synced: DataFrame, public: DataFrame, authorities: DataFrame) -> DataFrame:
+def public_grants(synced: DataFrame, public: DataFrame, authorities: DataFrame, most_names: int = 10_000) -> DataFrame:
     """Every enabled synced user gets every public study not already held.
 
-    The result is by definition the product of users and public studies.
+    The result is by definition the product of users and public studies. Each user meets the
+    names in lists of about ``most_names``, less those that the user holds, so that the product
+    itself is never shuffled.
     """
+    spark = synced.sparkSession
     users = synced.filter(F.col("enabled")).select("email").distinct()
     names = public.select(authority_name("cancer_study_identifier").alias("authority")).distinct()
-    pairs = users.crossJoin(names)
-    return pairs.join(authorities.select("email", "authority"), ["email", "authority"], "left_anti").distinct()
+    part = F.pmod(F.xxhash64("authority"), F.lit(names.count() // most_names + 1))
+    lists = names.filter(F.col("authority").isNotNull()).groupBy(part).agg(F.collect_list("authority").alias("_names"))
+    held = (authorities.join(names, "authority", "left_semi").groupBy("email")
+            .agg(F.collect_set("authority").alias("_held")))
+    new = F.array_except("_names", F.coalesce("_held", F.array().cast("array<string>")))
+    pairs = (users.join(held, "email", "left").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+             .crossJoin(lists).select("email", F.explode(new).alias("authority")))
+    return pairs.unionByName(users.crossJoin(names.filter(F.col("authority").isNull())))

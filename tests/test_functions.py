@@ -213,3 +213,20 @@ def test_substrings_of_held_grants_are_not_broadcast(spark):
     missing = missing_grants_substring(desired, held)
     assert [tuple(r) for r in missing.collect()] == [("u@x.org", "portal:Q")]
     assert not [line for line in _plan(missing).splitlines() if "BroadcastHashJoin" in line and "_chunk" in line]
+
+
+def test_public_grants_leave_out_held_ones_without_a_shuffle_of_the_product(spark):
+    from studyflow.operators.users import public_grants
+
+    users = spark.createDataFrame([("a@x.org", True), ("a@x.org", True), ("b@x.org", True), ("c@x.org", False)],
+                                  "email string, enabled boolean")
+    public = spark.createDataFrame([("s",), ("t",), ("S",), (None,)], "cancer_study_identifier string")
+    held = spark.createDataFrame([("a@x.org", "portal:S"), ("b@x.org", None), ("b@x.org", "portal:U")],
+                                 "email string, authority string")
+    for most_names in (1, 10_000):
+        new = public_grants(users, public, held, most_names)
+        assert sorted(map(str, map(tuple, new.collect()))) == sorted(map(str, [
+            ("a@x.org", "portal:T"), ("a@x.org", None), ("b@x.org", "portal:S"), ("b@x.org", "portal:T"), ("b@x.org", None)]))
+    lines = _plan(new).splitlines()
+    product = next(i for i, line in enumerate(lines) if "NestedLoopJoin" in line or "CartesianProduct" in line)
+    assert not [line for line in lines[:product] if "Exchange" in line]
