@@ -237,3 +237,22 @@ def test_no_labels_no_rejections(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.without_toxic(docs, labels).count() == docs.count()
     assert quality.fit_rules(quality.text_counts(docs).select("row.doc_id", *quality.COUNTS.names), labels) == []
+
+
+def test_levels_know_the_smallest_document_of_each_fingerprint():
+    r = np.random.default_rng(3)
+    levels, smallest, seen = passages.Levels(), {}, []
+    for size in (0, 40, 3, 500, 0, 1, 70):
+        prints, documents = r.integers(0, 200, size).astype(np.uint64), r.integers(0, 1000, size)
+        levels.add(prints, documents)
+        seen += prints.tolist()
+        for p, d in zip(prints.tolist(), documents.tolist()):
+            smallest[p] = min(d, smallest.get(p, d))
+    assert levels.first(np.array(seen, dtype=np.uint64)).tolist() == [smallest[p] for p in seen]
+
+
+def test_every_string_has_the_anchor_of_its_equals():
+    text = bytes(np.random.default_rng(5).integers(97, 99, 400, dtype=np.uint8))
+    alone = [passages.anchors(np.frombuffer(text[i:i + 50], dtype=np.uint8), 50)[0][0] for i in range(351)]
+    anchor, _, _, count = passages.anchors(np.frombuffer(text, dtype=np.uint8), 50)
+    assert np.repeat(anchor, count).tolist() == alone
