@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.functions.paths import is_access_file
-from studyflow.operators.access import validity
+from studyflow.operators.access import valid_lists
 from studyflow.operators.fingerprints import fingerprints
 from studyflow.operators.ids import assign_ids
-from studyflow.sources.blobs import blob_state, good_contents
+from studyflow.sources.blobs import blob_state
 from studyflow.sources.listing import rejected_rows, study_rows
-from studyflow.session import stored
+from studyflow.session import stored, together
 from studyflow.sources.tables import Catalog
 
 STUDY = ["org_name", "study_name"]
@@ -103,6 +103,8 @@ class SyncResult:
     summary: DataFrame
     fetch: DataFrame
     rejects: DataFrame
+    #: The rows that are new in the tables whose other rows a sync leaves as they are.
+    added: dict[str, DataFrame]
 
 
 def blobs_to_fetch(rows: DataFrame, blobs: DataFrame, index: DataFrame | None = None) -> DataFrame:
@@ -146,7 +148,7 @@ def new_access_rows(rows: DataFrame, blobs, orgs: DataFrame, studies: DataFrame,
     Studies that share org and study name are one. Ids ascend with the hash within a study."""
     named = known_studies(orgs, studies).select("study_id", *STUDY)
     listed = rows.filter(is_access_file("file_path")).select(*STUDY, "content_hash").distinct()
-    valid = validity(good_contents(blobs, listed)).filter(F.col("bad_lines") == 0).select("content_hash")
+    valid = valid_lists(blobs, listed)
     recorded = study_access.join(named, "study_id").select(*STUDY, "content_hash")
     fresh = stored(listed.join(valid, "content_hash", "left_semi")
                    .join(recorded, [*STUDY, "content_hash"], "left_anti")
@@ -163,31 +165,34 @@ def sync(raw: DataFrame, blobs: DataFrame, catalog: Catalog, texts=None) -> Sync
     """
     rows = study_rows(raw)
     rejects = rejected_rows(raw)
-    next_orgs, next_studies = register_studies(rows, catalog.orgs, catalog.studies)
-
-    # Versions: one per listed study whose fingerprint it never had.
-    next_known = known_studies(next_orgs, next_studies, lowest_org=True).select("study_id", *STUDY)
     # The fingerprint pass is the costliest step; it is computed once and its lineage cut,
-    # since the versions, manifests and summary all depend on it.
+    # since all that follows depends on it. It has one row for every listed study.
     fp = stored(listed_fingerprints(rows).select(*STUDY, F.col("fingerprint").alias("aggregate_hash")),
                 "fingerprints")
+    next_orgs, next_studies = register_studies(fp, catalog.orgs, catalog.studies)
+    next_orgs, next_studies = together(lambda: stored(next_orgs, "next-orgs"), lambda: stored(next_studies, "next-studies"))
+
+    # Versions: one per listed study whose fingerprint it never had.
+    next_known = known_studies(next_orgs, next_studies, lowest_org=True).select("study_id", *STUDY)
     fresh_versions = (fp.join(next_known, STUDY)
                       .join(catalog.study_versions.select("study_id", "aggregate_hash"),
                             ["study_id", "aggregate_hash"], "left_anti"))
-    version_ids = assign_ids(fresh_versions, catalog.study_versions, [F.col("study_id")])
+    version_ids, access = together(
+        lambda: assign_ids(fresh_versions, catalog.study_versions, [F.col("study_id")]),
+        lambda: new_access_rows(rows, blobs if texts is None else texts, next_orgs, next_studies, catalog.study_access))
     null = F.lit(None).cast("boolean")
-    next_versions = catalog.study_versions.unionByName(
-        version_ids.select("id", "study_id", "aggregate_hash", null.alias("passes_validation"),
-                           null.alias("loads_successfully"), null.alias("currently_loaded")))
+    versions = version_ids.select("id", "study_id", "aggregate_hash", null.alias("passes_validation"),
+                                  null.alias("loads_successfully"), null.alias("currently_loaded"))
+    next_versions = catalog.study_versions.unionByName(versions)
 
     # Manifests of the new versions, access lists included, keyed by (version, path).
-    manifest = (listing_files(rows).join(version_ids.select(F.col("id").alias("study_version_id"), *STUDY), STUDY)
+    # Only the files of studies with a new version are grouped.
+    changed = rows.join(version_ids.select(*STUDY).distinct(), STUDY, "left_semi")
+    manifest = (listing_files(changed).join(version_ids.select(F.col("id").alias("study_version_id"), *STUDY), STUDY)
                 .select("study_version_id", "content_hash", "file_path",
                         modified_text("modified").alias("file_modified_date")))
     next_files = catalog.version_files.unionByName(manifest)
-
-    next_access = catalog.study_access.unionByName(new_access_rows(
-        rows, blobs if texts is None else texts, next_orgs, next_studies, catalog.study_access))
+    next_access = catalog.study_access.unionByName(access)
 
     newest = (next_versions.groupBy("study_id").agg(F.max_by("aggregate_hash", "id").alias("newest_hash")))
     flagged = version_ids.select("study_id", F.lit(True).alias("new_version"))
@@ -199,7 +204,8 @@ def sync(raw: DataFrame, blobs: DataFrame, catalog: Catalog, texts=None) -> Sync
     next_catalog = Catalog(orgs=next_orgs, studies=next_studies, study_versions=next_versions,
                            version_files=next_files, validation_runs=catalog.validation_runs,
                            import_runs=catalog.import_runs, study_access=next_access)
-    return SyncResult(next_catalog, summary, blobs_to_fetch(rows, blobs), rejects)
+    return SyncResult(next_catalog, summary, blobs_to_fetch(rows, blobs), rejects,
+                      {"study_versions": versions, "version_files": manifest, "study_access": access})
 
 
 def fetch_backlog_by_org(rows: DataFrame, blobs: DataFrame, index: DataFrame | None = None) -> DataFrame:

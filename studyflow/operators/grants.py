@@ -33,7 +33,8 @@ def desired_grants(orgs: DataFrame, studies: DataFrame, versions: DataFrame, ver
     latest = None if study_access is None else recorded_access_files(orgs, studies, study_access)
     if not isinstance(blobs, VerifiedContents):
         blobs = text_inputs(raw, version_files, blobs, versions, latest)
-    auth = study_authorities(versions, version_files, blobs).select("study_id", "identifier", "authority")
+    auth = stored(study_authorities(versions, version_files, blobs).select("study_id", "identifier", "authority"),
+                  "study-authorities")
     names = (studies.select(F.col("id").alias("study_id"), "org_id", "study_name")
              .join(auth.select("study_id"), "study_id", "left_semi")
              .join(orgs.select(F.col("id").alias("org_id"), "org_name"), "org_id")
@@ -43,7 +44,7 @@ def desired_grants(orgs: DataFrame, studies: DataFrame, versions: DataFrame, ver
     emails = listed.unionByName(admin_rows).distinct()
     desired = auth.join(emails, "study_id").select("study_id", "identifier", "email", "authority")
     # Replace mode and drift read the desired grants several times; compute them once.
-    return desired.checkpoint(eager=True)
+    return stored(desired, "desired-grants")
 
 
 def replace_winners(desired: DataFrame) -> DataFrame:

@@ -12,16 +12,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyflow.functions.text import is_meta_path
 from studyflow.operators import catalog as cat
 from studyflow.operators import grants, lifecycle, users
-from studyflow.operators.access import listed_access_hashes
+from studyflow.operators.access import cycle_texts
+from studyflow.operators.ids import max_id
 from studyflow.operators.reports import export_json, study_status, version_history
 from studyflow.operators.versions import active_versions, pending_validation
 from studyflow.schemas import TABLES
-from studyflow.session import committed_folders, run_folder, stored
-from studyflow.sources.blobs import blob_state, verified_texts
-from studyflow.sources.tables import Catalog, Tables, read_table
+from studyflow.session import committed_folders, run_folder, stored, together
+from studyflow.sources.blobs import blob_state
+from studyflow.sources.tables import Catalog, Tables, read_table, write_tables
 
 #: Tables whose rows never change, with the column that orders them: a night adds rows above all earlier ones.
 GROWING = {"version_files": "study_version_id", "validation_runs": "id", "import_runs": "id", "study_access": "id"}
@@ -58,8 +58,8 @@ class Nights:
         return dict(sorted((r["snapshot_id"], r["folder"]) for r in rows))
 
     def finish(self, snapshot: int, folder: str) -> None:
-        self.spark.createDataFrame([(snapshot, folder)], "snapshot_id bigint, folder string").coalesce(1) \
-            .write.json(f"{self.out}/log/{snapshot:012d}")
+        (self.spark.range(0, 1, 1, 1).select(F.lit(snapshot).alias("snapshot_id"), F.lit(folder).alias("folder"))
+         .write.json(f"{self.out}/log/{snapshot:012d}"))
 
     def tables(self) -> Tables:
         """The tables as the last finished night left them."""
@@ -71,30 +71,36 @@ class Nights:
 
 def _keep(folder: str, before: Tables | None, **tables: DataFrame) -> None:
     """Write the next tables; of the growing ones, only the rows above those in ``before``."""
-    for name, rows in tables.items():
-        if name in GROWING and before is not None:
-            top = getattr(before, name).agg(F.max(GROWING[name])).first()[0]
-            rows = rows.filter(F.col(GROWING[name]) > (top or 0))
-        rows.write.parquet(f"{folder}/{name}.parquet")
+    if before is not None:
+        tables |= {name: rows.filter(F.col(GROWING[name]) > max_id(getattr(before, name), GROWING[name]))
+                   for name, rows in tables.items() if name in GROWING}
+    write_tables(folder, **tables)
 
 
 def night(t: Tables, listing: DataFrame, texts, state: DataFrame, folder: str, now: int) -> None:
     """One night on the tables ``t``: validate pending versions, sync ``listing``, import, then refresh grants, users
     and reports. ``texts`` and ``state`` tell of the stored blobs, which so are read once for all nights."""
-    spark, c = t.spark, Catalog.of(t)
-    pending = pending_validation(c.study_versions, c.studies).select(F.col("study_version_id").alias("id"))
-    results = stored(lifecycle.validate(pending, c.version_files, t.blobs, texts=texts, state=state), "night-checks")
-    c.study_versions, validations = lifecycle.record_validations(c.study_versions, c.validation_runs, results, now)
-    _keep(folder, t, validation_runs=validations)
-    c.study_versions = stored(c.study_versions, "night-validated")
+    spark = t.spark
+    start = Catalog.of(t)
+
+    def validated() -> DataFrame:
+        pending = pending_validation(start.study_versions, start.studies).select(F.col("study_version_id").alias("id"))
+        results = stored(lifecycle.validate(pending, start.version_files, t.blobs, texts=texts, state=state), "night-checks")
+        versions, runs = lifecycle.record_validations(start.study_versions, start.validation_runs, results, now)
+        _keep(folder, t, validation_runs=runs)
+        return versions
+
+    # The sync reads no flags of versions, so it need not wait for the checks, which are about the versions before it.
+    versions, synced = together(validated, lambda: cat.sync(listing, t.blobs, start, texts))
+    c, added = synced.catalog, synced.added
     c.validation_runs = t.validation_runs.unionByName(read_table(spark, folder, "validation_runs"))
-
-    c = cat.sync(listing, t.blobs, c, texts).catalog
-    _keep(folder, t, orgs=c.orgs, studies=c.studies, version_files=c.version_files, study_access=c.study_access)
+    _, c.study_versions = together(
+        lambda: write_tables(folder, orgs=c.orgs, studies=c.studies, version_files=added["version_files"],
+                             study_access=added["study_access"]),
+        lambda: stored(versions.unionByName(added["study_versions"]), "night-synced"))
     c.orgs, c.studies = read_table(spark, folder, "orgs"), read_table(spark, folder, "studies")
     c.version_files, c.study_access = (getattr(t, n).unionByName(read_table(spark, folder, n))
                                        for n in ("version_files", "study_access"))
-    c.study_versions = stored(c.study_versions, "night-synced")
 
     attempts = stored(lifecycle.import_attempts(c.studies, c.study_versions, c.validation_runs, c.version_files, t.blobs,
                                                 texts=texts, state=state), "night-attempts")
@@ -103,12 +109,16 @@ def night(t: Tables, listing: DataFrame, texts, state: DataFrame, folder: str, n
     c.study_versions = read_table(spark, folder, "study_versions")
     c.import_runs = t.import_runs.unionByName(read_table(spark, folder, "import_runs"))
 
-    desired = grants.desired_grants(c.orgs, c.studies, c.study_versions, c.version_files, texts, None,
-                                    study_access=c.study_access)
-    _keep(folder, t, authorities=t.authorities.unionByName(grants.missing_grants(desired, t.authorities)),
-          portal_users=users.user_sync(t.roster, t.portal_users).select("email", "name", "enabled"))
-    export_json(study_status(c.orgs, c.studies, c.study_versions), f"{folder}/reports/status")
-    export_json(version_history(c.study_versions, c.validation_runs, c.import_runs), f"{folder}/reports/history")
+    def refresh_grants() -> None:
+        desired = grants.desired_grants(c.orgs, c.studies, c.study_versions, c.version_files, texts, None,
+                                        study_access=c.study_access)
+        _keep(folder, t, authorities=t.authorities.unionByName(grants.missing_grants(desired, t.authorities)))
+
+    together(refresh_grants,
+             lambda: _keep(folder, t, portal_users=users.user_sync(t.roster, t.portal_users).select("email", "name", "enabled")),
+             lambda: export_json(study_status(c.orgs, c.studies, c.study_versions), f"{folder}/reports/status"),
+             lambda: export_json(version_history(c.study_versions, c.validation_runs, c.import_runs),
+                                 f"{folder}/reports/history"))
 
 
 def consecutive_nightly_cycles(spark: SparkSession, root: str, out: str | None = None, time_added: int | None = None,
@@ -131,10 +141,8 @@ def consecutive_nightly_cycles(spark: SparkSession, root: str, out: str | None =
            if r[0] not in done][:most_nights]
     if due:
         raw = start.listing_snapshots
-        metas = raw.filter(is_meta_path("remote_path")).select("content_hash").unionByName(
-            start.version_files.filter(is_meta_path("file_path")).select("content_hash"))
-        texts = verified_texts(start.blobs, listed_access_hashes(raw), start.study_access, metas)
-        state = stored(blob_state(start.blobs), "blob-state")
+        texts, state = together(lambda: cycle_texts(raw, start.version_files, start.study_access, start.blobs),
+                                lambda: stored(blob_state(start.blobs), "blob-state"))
     for snapshot in due:
         folder = f"{out}/night={snapshot:012d}-{uuid.uuid4().hex[:8]}"
         night(nights.tables(), raw.filter(F.col("snapshot_id") == snapshot), texts, state, folder,

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from studyflow.operators import access
 from studyflow.operators import catalog as cat
 from studyflow.plans.nightly import Nights, consecutive_nightly_cycles
 from studyflow.schemas import TABLES
 from studyflow.session import run_folder
+from studyflow.sources.blobs import verified_texts
 from studyflow.sources.tables import Catalog, Tables
 
 
@@ -40,3 +42,13 @@ def test_a_stopped_run_goes_on_after_the_last_night(spark, tmp_path):
     again = cat.sync(start.listing_snapshots.filter(F.col("snapshot_id") == last), start.blobs, Catalog.of(end)).catalog
     assert again.study_versions.count() == end.study_versions.count()
     assert again.study_access.count() == end.study_access.count()
+
+
+def test_metadata_is_parsed_once_for_all_nights(spark, monkeypatch):
+    t, parsed, lines_of = Tables(spark, os.path.join(data_root(), "sf0.001")), [], access.lines_of
+    texts = verified_texts(t.blobs, t.version_files)
+    want = sorted(map(tuple, access.study_meta_files(t.version_files, t.blobs).collect()))
+    monkeypatch.setattr(access, "lines_of", lambda contents: parsed.append(1) or lines_of(contents))
+    for _ in range(2):
+        assert sorted(map(tuple, access.study_meta_files(t.version_files, texts).collect())) == want != []
+    assert len(parsed) == 1
