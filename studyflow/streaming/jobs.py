@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from studyflow.operators import catalog as cat
 from studyflow.operators.access import listed_access_hashes
 from studyflow.operators.reports import export_json, study_status, version_history
 from studyflow.operators.snapshots import snapshot_fingerprints
-from studyflow.schemas import LISTING
-from studyflow.session import committed_folders
+from studyflow.schemas import LISTING, TABLES
+from studyflow.session import committed_folders, together
 from studyflow.sources.blobs import verified_texts
-from studyflow.sources.tables import Catalog
+from studyflow.sources.tables import Catalog, read_table, write_tables
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -45,10 +46,15 @@ class Pages:
 class CatalogState:
     """Catalog after each applied snapshot: ``<state>/snapshot=<k>/<attempt>``.
 
+    A snapshot's folder holds its orgs and studies, and what it adds to the tables in ``GROWING``. Its marker names the
+    folders whose rows make up its catalog, its own last. Runs are those of the initial catalog.
+
     A snapshot counts as applied for a micro-batch once its marker
     ``applied/snapshot=<k>-epoch=<e>`` is committed, so an interrupted application is simply
     redone in a fresh attempt folder. The marker of the last micro-batch holds."""
 
+    GROWING = ("study_versions", "version_files", "study_access")
+
     def __init__(self, spark: SparkSession, state: str, initial: Catalog):
         self.spark, self.state, self.initial = spark, state.rstrip("/"), initial
 
@@ -60,23 +66,33 @@ class CatalogState:
             out[k] = max(out.get(k, (-1, "")), (epoch, mark))
         return out
 
-    def catalog(self, before: int | None = None) -> Catalog:
-        """The catalog after the newest snapshot, or after the newest one older than ``before``."""
+    def folders(self, before: int | None = None) -> list[str]:
+        """The folders of the catalog after the newest snapshot, or after the newest one older than ``before``."""
         marks = {k: m for k, (_, m) in self.applied().items() if before is None or k < before}
-        if not marks:
+        return self.spark.read.json(marks[max(marks)], "folders array<string>").first()[0] if marks else []
+
+    def catalog(self, folders: list[str] | None = None) -> Catalog:
+        """The catalog that ``folders`` make up; without them, the one after the newest snapshot."""
+        folders = self.folders() if folders is None else folders
+        if not folders:
             return self.initial
-        return Catalog.read(self.spark, self.spark.read.text(marks[max(marks)]).first()[0])
+        grown = {n: getattr(self.initial, n).unionByName(
+            self.spark.read.schema(TABLES[n]).parquet(*(f"{f}/{n}.parquet" for f in folders))) for n in self.GROWING}
+        return replace(self.initial, **{n: read_table(self.spark, folders[-1], n) for n in ("orgs", "studies")}, **grown)
 
     def apply(self, k: int, epoch: int, rows: DataFrame, blobs: DataFrame, texts) -> None:
-        result = cat.sync(rows, blobs, self.catalog(before=k), texts)
+        earlier = self.folders(before=k)
+        result = cat.sync(rows, blobs, self.catalog(earlier), texts)
         folder = f"{self.state}/snapshot={k:012d}/{uuid.uuid4().hex[:12]}"
-        result.catalog.write(folder)
-        written = Catalog.read(self.spark, folder)
-        export_json(study_status(written.orgs, written.studies, written.study_versions), f"{folder}/reports/status")
-        export_json(version_history(written.study_versions, written.validation_runs, written.import_runs),
-                    f"{folder}/reports/history")
-        self.spark.createDataFrame([(folder,)], "folder string").coalesce(1) \
-            .write.text(f"{self.state}/applied/snapshot={k:012d}-epoch={epoch:012d}")
+        write_tables(folder, orgs=result.catalog.orgs, studies=result.catalog.studies,
+                     **{n: result.added[n] for n in self.GROWING})
+        folders = [*earlier, folder]
+        c = self.catalog(folders)
+        together(lambda: export_json(study_status(c.orgs, c.studies, c.study_versions), f"{folder}/reports/status"),
+                 lambda: export_json(version_history(c.study_versions, c.validation_runs, c.import_runs),
+                                     f"{folder}/reports/history"))
+        (self.spark.range(0, 1, 1, 1).select(F.array(*map(F.lit, folders)).alias("folders"))
+         .write.json(f"{self.state}/applied/snapshot={k:012d}-epoch={epoch:012d}"))
 
 
 def incremental_catalog_sync(listing: DataFrame, blobs: DataFrame, initial: Catalog, state: str,

@@ -65,3 +65,14 @@ def test_incremental_sync_equals_repeated_batch_syncs(spark):
     batch = sorted(map(tuple, sync_outcome(initial, current).collect()))
     stream = sorted(map(tuple, plans.incremental_catalog_sync(spark, root).collect()))
     assert batch == stream
+
+
+def test_a_snapshot_writes_only_the_rows_it_adds(spark):
+    from studyflow.sources.tables import Tables
+
+    root, out = os.path.join(data_root(), "sf0.001"), run_folder(spark, "added-rows")
+    plans.incremental_catalog_sync(spark, root, out)
+    for name, key in (("study_versions", "id"), ("version_files", "study_version_id"), ("study_access", "id")):
+        written = spark.read.parquet(f"{out}/state/snapshot=*/*/{name}.parquet")
+        assert written.join(getattr(Tables(spark, root), name), key, "left_semi").count() == 0
+        assert written.count() == written.distinct().count() > 0
