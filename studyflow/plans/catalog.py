@@ -10,7 +10,7 @@ from studyflow.operators import catalog as ops
 from studyflow.operators.ids import assign_ids
 from studyflow.operators.reports import export_json, study_status, version_history
 from studyflow.plans.access import ACCESS_HISTORY_SQL
-from studyflow.session import run_folder, stored
+from studyflow.session import run_folder, stored, together
 from studyflow.sources import blobs as blob_ops
 from studyflow.sources.listing import newest, study_rows
 from studyflow.sources.tables import Catalog, Tables
@@ -155,7 +155,12 @@ def write_sync(result: ops.SyncResult, blobs: DataFrame, rows: DataFrame, out: s
     """Persist a sync: rejects, the verified needed blobs, the fetch list, the next catalog
     and both dashboard reports, each below ``out``; the catalog's marker is written last
     of the catalog tables."""
-    result.rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
+    together(lambda: result.rejects.write.mode("errorifexists").parquet(f"{out}/rejects"),
+             lambda: _write_needed(blobs, rows, out))
+    result.catalog.write(f"{out}/catalog")
+
+
+def _write_needed(blobs: DataFrame, rows: DataFrame, out: str) -> None:
     needed = rows.select("content_hash").distinct()
     blob_ops.store_blobs(blobs.join(needed, "content_hash", "left_semi"), f"{out}/blob_store")
     # The store just written says which needed hashes have a verified copy, so the fetch
@@ -167,7 +172,6 @@ def write_sync(result: ops.SyncResult, blobs: DataFrame, rows: DataFrame, out: s
     (wanted.join(stored, "content_hash", "left").filter(~F.coalesce(F.col("_good"), F.lit(False)))
      .select("content_hash", reason.alias("reason"), "remote_path")
      .write.mode("errorifexists").parquet(f"{out}/to_fetch"))
-    result.catalog.write(f"{out}/catalog")
 
 
 def refresh_reports(spark: SparkSession, catalog_dir: str, out: str) -> None:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from studyflow.operators import catalog as cat
 from studyflow.operators import grants, lifecycle, users
+from studyflow.operators.access import cycle_texts
 from studyflow.operators.reports import export_json, import_log_blocks, study_status, version_history
 from studyflow.operators.versions import pending_validation
-from studyflow.session import path_exists, run_folder
+from studyflow.session import path_exists, run_folder, stored, together
+from studyflow.sources.blobs import blob_state
 from studyflow.sources.listing import newest, study_rows
 from studyflow.sources.tables import Catalog, Tables
 
@@ -26,26 +28,29 @@ def next_state(spark: SparkSession, out: str) -> list[str]:
     return [f for f in folders if path_exists(spark, f)]
 
 
-def _sync(t: Tables, catalog: Catalog, out: str) -> Catalog:
+def _sync(t: Tables, catalog: Catalog, out: str, texts=None) -> Catalog:
     from studyflow.plans.catalog import write_sync
 
     raw = newest(t.listing_snapshots)
-    result = cat.sync(raw, t.blobs, catalog)
+    result = cat.sync(raw, t.blobs, catalog, texts)
     write_sync(result, t.blobs, study_rows(raw), out)
     return Catalog.read(t.spark, f"{out}/catalog")
 
 
 def _reports(c: Catalog, out: str) -> None:
-    export_json(study_status(c.orgs, c.studies, c.study_versions), f"{out}/study_status")
-    export_json(version_history(c.study_versions, c.validation_runs, c.import_runs), f"{out}/version_history")
+    together(lambda: export_json(study_status(c.orgs, c.studies, c.study_versions), f"{out}/study_status"),
+             lambda: export_json(version_history(c.study_versions, c.validation_runs, c.import_runs),
+                                 f"{out}/version_history"))
 
 
-def sync_permissions(t: Tables, c: Catalog, out: str, mode: str = "additive", grant_public: bool = False) -> None:
+def sync_permissions(t: Tables, c: Catalog, out: str, mode: str = "additive", grant_public: bool = False,
+                     texts=None) -> None:
     """Grants for every loaded study with metadata (additive or replace), then users from
     the roster and admins, processed marks, and optionally public grants; all written
-    below ``out``."""
+    below ``out``. ``texts`` may carry the access lists and metadata files already verified."""
     tc = t.with_catalog(c)
-    desired = grants.desired_grants(tc.orgs, tc.studies, tc.study_versions, tc.version_files, tc.blobs,
+    desired = grants.desired_grants(tc.orgs, tc.studies, tc.study_versions, tc.version_files,
+                                    tc.blobs if texts is None else texts,
                                     None, study_access=tc.study_access)
     if mode == "replace":
         nxt = grants.replace_grants(desired, t.authorities)
@@ -85,12 +90,16 @@ def publish_cycle(spark: SparkSession, root: str, out: str | None = None, time_a
     now = int(time.time()) if time_added is None else time_added
     t = Tables(spark, root, state=state)
     start = Catalog.of(t)
+    # The texts and the state of the stored blobs serve all phases, so that each need not read the store.
+    texts, state_of_blobs = together(
+        lambda: cycle_texts(newest(t.listing_snapshots), start.version_files, start.study_access, t.blobs),
+        lambda: stored(blob_state(t.blobs), "blob-state"))
 
     pending = pending_validation(start.study_versions, start.studies)
     manifest = start.version_files.join(pending.select("study_version_id"), "study_version_id", "left_semi")
     lifecycle.materialize(manifest, t.blobs, f"{out}/validate/files").write.parquet(f"{out}/validate/staged")
-    results = lifecycle.validate(pending.select(F.col("study_version_id").alias("id")), start.version_files, t.blobs,
-                                 staged=spark.read.parquet(f"{out}/validate/staged"))
+    results = stored(lifecycle.validate(pending.select(F.col("study_version_id").alias("id")), start.version_files, t.blobs,
+                                        staged=spark.read.parquet(f"{out}/validate/staged"), texts=texts), "checks")
     versions, runs = lifecycle.record_validations(start.study_versions, start.validation_runs, results, now)
     versions.write.parquet(f"{out}/validate/study_versions.parquet")
     runs.write.parquet(f"{out}/validate/validation_runs.parquet")
@@ -100,10 +109,10 @@ def publish_cycle(spark: SparkSession, root: str, out: str | None = None, time_a
                         validation_runs=spark.read.parquet(f"{out}/validate/validation_runs.parquet"),
                         import_runs=start.import_runs, study_access=start.study_access)
 
-    synced = _sync(t, validated, f"{out}/sync")
+    synced = _sync(t, validated, f"{out}/sync", texts)
 
     attempts = lifecycle.import_attempts(synced.studies, synced.study_versions, synced.validation_runs,
-                                         synced.version_files, t.blobs)
+                                         synced.version_files, t.blobs, texts=texts, state=state_of_blobs)
     attempts.write.parquet(f"{out}/import/attempts")
     attempts = spark.read.parquet(f"{out}/import/attempts")
     tried = synced.version_files.join(attempts.select("study_version_id"), "study_version_id", "left_semi")
@@ -113,14 +122,14 @@ def publish_cycle(spark: SparkSession, root: str, out: str | None = None, time_a
     runs.write.parquet(f"{out}/import/import_runs.parquet")
     next_runs = spark.read.parquet(f"{out}/import/import_runs.parquet")
     import_log_blocks(next_runs).write.parquet(f"{out}/import/logs.parquet")
-    lifecycle.portal_after_import(t.cancer_study, attempts, synced.version_files, t.blobs) \
+    lifecycle.portal_after_import(t.cancer_study, attempts, synced.version_files, t.blobs, texts) \
         .write.parquet(f"{out}/import/cancer_study.parquet")
     imported = Catalog(orgs=synced.orgs, studies=synced.studies,
                        study_versions=spark.read.parquet(f"{out}/import/study_versions.parquet"),
                        version_files=synced.version_files, validation_runs=synced.validation_runs,
                        import_runs=next_runs, study_access=synced.study_access)
 
-    final = _sync(t, imported, f"{out}/resync")
-    sync_permissions(t, final, f"{out}/access", mode, grant_public=False)
-    _reports(final, f"{out}/reports")
+    final = _sync(t, imported, f"{out}/resync", texts)
+    together(lambda: sync_permissions(t, final, f"{out}/access", mode, grant_public=False, texts=texts),
+             lambda: _reports(final, f"{out}/reports"))
     return study_status(final.orgs, final.studies, final.study_versions)

@@ -45,3 +45,12 @@ def test_a_second_cycle_on_the_same_listing_adds_nothing(spark):
     for name in ("orgs", "studies", "study_versions", "version_files", "study_access", "authorities", "portal_users"):
         assert sorted(map(tuple, getattr(one, name).collect()), key=repr) == sorted(
             map(tuple, getattr(two, name).collect()), key=repr), name
+
+
+def test_the_publish_cycle_reads_texts_once(spark, monkeypatch):
+    from studyflow.operators import access
+
+    reads, entries = [], access.metadata_entries
+    monkeypatch.setattr(access, "metadata_entries", lambda files, blobs: reads.append(1) or entries(files, blobs))
+    assert cycles.publish_cycle(spark, os.path.join(data_root(), "sf0.001"), time_added=1).count() > 0
+    assert not reads  # each of these would read the blob store again
