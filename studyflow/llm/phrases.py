@@ -1,40 +1,41 @@
 """Collocations: phrases whose words stand together far more often than chance explains.
 
-Frequent phrases are found in two passes. Each shard of the texts is mined on its own, with a support lowered in
-proportion: a phrase that is frequent overall must reach it in some shard. Shards report the hashes and counts of
-what they find. Together with the most that the other shards can hold of a phrase, these bound its count from
-above, and only phrases whose bound suffices are candidates. Their exact counts come from a second pass. With many
-shards the lowered support is 1 and the bound exact, so that hardly any other phrase is ever spelled out.
-Longer phrases are mined after pairs, and only where all their pairs are candidates.
+The texts are turned into numbers once, shard by shard. Words are counted first, then pairs, then phrases of up to
+four words, up to eight and so on. Each time, only places are looked at where all shorter phrases are frequent.
+Frequent phrases are numbered, so that two numbers tell a phrase of up to twice as many words exactly: that of the
+phrase it begins with and that of the one it ends with. Shards report these pairs of numbers with their counts, and
+each frequent phrase is spelled out once, after its counts have been added up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyflow.llm.common import columns, read, stored
-from studyflow.session import ship_package
+from studyflow.session import run_folder, ship_package
 
 #: Lower-cases A-Z; phrases end at any of ``.,;:!?`` and line breaks, here all written as full stops.
 LETTERS = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 STOP = b"."
 #: Bytes of text that are split into words at once.
 CHUNK = 1 << 22
-#: Places whose phrases are told apart at once.
-PLACES = 1 << 21
-#: Lengths of phrases that are mined in one pass; later passes look only at phrases made of earlier candidates.
-LEVELS = ((1, 2), (3, 1 << 10))
-#: Bytes of text whose phrases make up about one bucket of hashes.
-BUCKET = 1 << 23
-
-MINED = columns(bucket="long", hashes="binary", excess="binary")
-FOUND = columns(slot="long", bits="long")
+#: Places whose phrases are counted at once.
+PLACES = 1 << 22
+#: Bytes of text whose phrases make up about one bucket.
+BUCKET = 1 << 24
+
+NUMBERED = columns(lang="string", words="binary", counts="binary", places="binary")
+WORDS = columns(lang="string", bucket="long", words="binary", counts="binary")
+WORD_COUNTS = columns(lang="string", phrase="string", n="long")
+KEYS = columns(size="int", bucket="long", keys="binary", counts="binary")
+KEY_COUNTS = columns(size="int", key="long", n="long")
 COUNTED = columns(lang="string", phrase="string", size="int", n="long")
 
 
@@ -53,64 +54,33 @@ class Shard:
     """The words of some texts as numbers, by language."""
 
     def __init__(self) -> None:
-        self.size, self.vocabulary, self.words = 0, Vocabulary(), {}
+        self.size, self.words = 0, {}
 
     def add(self, lang: str, texts: list[bytes]) -> None:
         joined = STOP.join(texts)
         words = joined.translate(LETTERS).replace(STOP, b" . ").split()
-        numbers = np.fromiter(map(self.vocabulary.__getitem__, words), np.int32, len(words))
-        self.words.setdefault(lang, []).append(np.append(numbers, np.int32(0)))
+        vocabulary, places = self.words.setdefault(lang, (Vocabulary(), []))
+        numbers = np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words))
+        places.append(np.append(numbers, np.int32(0)))
         self.size += sum(map(len, texts))
 
-    def spelled(self) -> list[bytes]:
-        """The words by number; no more texts can be added then."""
-        words = list(self.vocabulary)
-        self.vocabulary.clear()
-        return words
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-    return x ^ (x >> np.uint64(29))
-
-
-def mined(words: np.ndarray, spelled: list[bytes], lang: str, longest: int,
-          keep: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """The phrases of one to ``longest`` words that ``keep``, given their length, hashes and counts, lets through.
-
-    ``words`` ends with 0. Yields, in one or more parts for each length: it, the phrases' first places in ``words``,
-    their counts and hashes. A longer phrase is only looked at where both phrases that it begins and ends with were kept."""
-    from xxhash import xxh64_intdigest
-
-    # Phrases that start at a place, numbered among the kept ones of the last length; at first, all words.
-    number, hashes = words, None
-    place = np.flatnonzero(words).astype(np.int32)
-    for size in range(1, longest + 1):
-        grown, found, made_before = np.full(len(number), -1, dtype=np.int32), [], 0
-        parts = -(-len(place) // PLACES) or 1
-        for part in range(parts):  # by first number, so that equal phrases meet
-            some = place[number[place] % parts == part] if parts > 1 else place
-            keys = number[some].astype(np.int64)
-            if size > 1:
-                keys = keys * len(hashes) + number[some + 1]
-            _, start, among, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            start = some[start]
-            if size == 1:
-                seed = xxh64_intdigest(lang.encode())
-                made = np.array([xxh64_intdigest(spelled[w], seed) for w in words[start]], dtype=np.uint64)
-            else:
-                made = _mix(hashes[number[start]] * np.uint64(31) + hashes[number[start + 1]])
-            kept = keep(size, made, count)
-            yield size, start[kept], count[kept], made[kept]
-            if size == longest:
-                continue
-            grown[some] = np.where(kept, np.cumsum(kept) - 1 + made_before, -1)[among]
-            made_before += int(kept.sum())
-            found.append(made[kept])
-        if size == longest:
-            return
-        number, hashes = grown, np.concatenate(found)
-        place = place[(number[place] >= 0) & (number[place + 1] >= 0)]
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """For each language its words, their counts and the words' numbers by place. In place of the end of a phrase,
+        which has number 0, stands the empty word with the number of all words. No texts can be added then."""
+        for lang in list(self.words):
+            vocabulary, parts = self.words.pop(lang)  # which frees the memory
+            places = np.concatenate(parts)
+            counts = np.bincount(places, minlength=len(vocabulary))
+            counts[0] = len(places) - counts[0]
+            yield _batch(NUMBERED, [lang], [b" ".join([b"", *list(vocabulary)[1:]])], [counts.astype(np.uint32).tobytes()],
+                         [places.tobytes()])
+
+
+def _batch(schema, *values) -> pa.RecordBatch:
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    return pa.RecordBatch.from_arrays([pa.array(v, to_arrow_type(f.dataType)) for v, f in zip(values, schema)],
+                                      schema.names)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[Shard]:
@@ -135,35 +105,129 @@ def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[Shar
     yield shard
 
 
-def _by_bucket(hashes: np.ndarray, excess: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Hashes with their numbers, as one row for each range of hashes."""
-    order = np.argsort(hashes)
-    hashes, excess = hashes[order], excess[order]
-    bucket, begin = np.unique(hashes >> np.uint64(64 - buckets), return_index=True)
-    spans = list(zip(begin.tolist(), [*begin[1:].tolist(), len(hashes)]))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(bucket.astype(np.int64)), *(pa.array([part[i:j].tobytes() for i, j in spans], pa.binary())
-                                              for part in (hashes, excess))], MINED.names)
+def _spans(buckets: np.ndarray) -> list[tuple[int, int, int]]:
+    """Each of the sorted ``buckets`` with its begin and end."""
+    bucket, begin = np.unique(buckets, return_index=True)
+    return list(zip(bucket.tolist(), begin.tolist(), [*begin[1:].tolist(), len(buckets)]))
+
+
+def _spread(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A number of ``bits`` bits for each key, spread evenly."""
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _joined(table: pa.Table, name: str, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), dtype)
 
 
-def _candidates(mined_rows: DataFrame, least: int, kind: str, filter_bits: int) -> np.ndarray:
-    """A bit for each hash whose numbers add up to ``least``, set by its first ``filter_bits`` bits."""
+def _longer(number: np.ndarray, size: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Phrases that are longer than ``size`` words, up to twice as long: their length, places and keys.
 
-    def union(table: pa.Table) -> pa.Table:
-        hashes, excess = (np.frombuffer(b"".join(table[name].to_pylist()), dtype)
-                          for name, dtype in (("hashes", np.uint64), ("excess", kind)))
-        order = np.argsort(hashes)
-        hashes, excess = hashes[order], excess[order].astype(np.int64)
-        begin = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        bit = np.unique(hashes[begin][np.add.reduceat(excess, begin) >= least] >> np.uint64(64 - filter_bits))
-        slot, begin = np.unique(bit >> np.uint64(6), return_index=True)
-        bits = np.bitwise_or.reduceat(np.uint64(1) << (bit & np.uint64(63)), begin) if len(bit) else bit
-        return pa.table([pa.array(slot.astype(np.int64)), pa.array(bits.view(np.int64))], names=FOUND.names)
+    ``number`` has, for each place, the number of the frequent phrase of ``size`` words that starts there, else -1."""
+    place = np.flatnonzero(number >= 0)
+    for longer in range(size + 1, min(2 * size, longest) + 1):
+        place = place[number[place + (longer - size)] >= 0]
+        yield longer, place, number[place] << 32 | number[place + (longer - size)]
 
-    found = mined_rows.groupBy("bucket").applyInArrow(union, FOUND).toArrow()
-    bits = np.zeros(1 << (filter_bits - 6), dtype=np.uint64)
-    bits[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bits
+
+class Frequent:
+    """The frequent words, and the sorted keys of the frequent phrases of two, four, eight ... words."""
+
+    def __init__(self, langs: list[str], words: pa.Array, filter_bits: int) -> None:
+        self.langs, self.words, self.filter_bits = np.array(langs, dtype=object), words, filter_bits
+        self.keys: dict[int, np.ndarray] = {}
+        self.filter = np.zeros(-(-(1 << filter_bits) // 8), dtype=np.uint8)
+
+    def add(self, size: int, keys: np.ndarray) -> None:
+        """Keys are first looked up in 2 to the power of ``filter_bits`` bits, which spares most searches."""
+        self.keys[size] = np.sort(keys)
+        bits = np.unique(_spread(keys, self.filter_bits))
+        np.bitwise_or.at(self.filter, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+
+    def numbers(self, lang: str, words: bytes, places: bytes, size: int) -> np.ndarray:
+        """For each place, the number of the frequent phrase of ``size`` words that starts there, else -1."""
+        own = np.flatnonzero(self.langs == lang)
+        among = pc.index_in(pa.array(words.split(b" "), pa.binary()), value_set=self.words.take(pa.array(own)))
+        among = among.fill_null(-1).to_numpy()
+        number = np.where(among >= 0, np.append(own, -1)[among], -1)[np.frombuffer(places, np.int32)]
+        for known in self.keys:
+            if known > size:
+                break
+            *_, (_, place, keys) = _longer(number, known // 2, known)
+            bits = _spread(keys, self.filter_bits)
+            maybe = (self.filter[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+            place, keys = place[maybe], keys[maybe]
+            at = np.searchsorted(self.keys[known], keys)
+            found = np.append(self.keys[known], -1)[at] == keys
+            number = np.full(len(number), -1)
+            number[place[found]] = at[found]
+        return number
+
+    def spelled(self, size: int, keys: np.ndarray) -> np.ndarray:
+        """The numbers of the words of phrases of ``size`` words, one row for each key."""
+        half = 1 << (size - 1).bit_length() - 1
+        parts = keys >> 32, keys & 0xFFFFFFFF
+        if half == 1:
+            return np.column_stack(parts)
+        first, last = (self.spelled(half, self.keys[half][part]) for part in parts)
+        return np.hstack([first, last[:, 2 * half - size:]])
+
+
+def _word_counts(numbered: DataFrame, minimum: int, bits: int) -> DataFrame:
+    """(lang, phrase, n) of the frequent words of each language, and of the empty word."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                lang, words, counts = (value.as_py() for value in row)
+                words, counts = words.split(b" "), np.frombuffer(counts, np.uint32)
+                bucket = np.fromiter(map(crc32, words), np.int64, len(words)) & ((1 << bits) - 1)
+                order = np.argsort(bucket, kind="stable")
+                words, counts, spans = np.array(words, dtype=object)[order], counts[order], _spans(bucket[order])
+                yield _batch(WORDS, [lang] * len(spans), [b for b, _, _ in spans],
+                             [b" ".join(words[i:j]) for _, i, j in spans], [counts[i:j].tobytes() for _, i, j in spans])
+
+    def add_up(key: tuple, table: pa.Table) -> pa.Table:
+        words = pa.array(b" ".join(table["words"].to_pylist()).split(b" "), pa.binary())
+        sums = pa.table({"word": words, "n": _joined(table, "counts", np.uint32).astype(np.int64)}).group_by(
+            "word", use_threads=False).aggregate([("n", "sum")])
+        sums = sums.filter(pc.or_(pc.greater_equal(sums["n_sum"], minimum), pc.equal(sums["word"], b"")))
+        return pa.table([pa.array([key[0].as_py()] * len(sums), pa.string()), sums["word"].cast(pa.string()), sums["n_sum"]],
+                        names=WORD_COUNTS.names)
+
+    return (numbered.select("lang", "words", "counts").mapInArrow(deal, WORDS)
+            .groupBy("lang", "bucket").applyInArrow(add_up, WORD_COUNTS))
+
+
+def _key_counts(numbered: DataFrame, frequent: Frequent, size: int, longest: int, minimum: int, bits: int) -> DataFrame:
+    """(size, key, n) of the frequent phrases of more than ``size`` words, up to twice as many."""
+    known = numbered.sparkSession.sparkContext.broadcast(frequent)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                number = known.value.numbers(*(value.as_py() for value in row), size)
+                for longer, _, all_keys in _longer(number, size, longest):
+                    for i in range(0, len(all_keys), PLACES):
+                        keys, counts = np.unique(all_keys[i:i + PLACES], return_counts=True)
+                        bucket = _spread(keys, bits)
+                        order = np.argsort(bucket, kind="stable")
+                        keys, counts, spans = keys[order], counts[order].astype(np.uint32), _spans(bucket[order])
+                        yield _batch(KEYS, [longer] * len(spans), [b for b, _, _ in spans],
+                                     *([part[i:j].tobytes() for _, i, j in spans] for part in (keys, counts)))
+
+    def add_up(key: tuple, table: pa.Table) -> pa.Table:
+        keys, counts = _joined(table, "keys", np.int64), _joined(table, "counts", np.uint32)
+        order = np.argsort(keys)
+        keys = keys[order]
+        begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        n = np.add.reduceat(counts[order].astype(np.int64), begin)
+        enough = n >= minimum
+        return pa.table([pa.array(np.full(enough.sum(), key[0].as_py(), np.int32)), keys[begin][enough], n[enough]],
+                        names=KEY_COUNTS.names)
+
+    return (numbered.select("lang", "words", "places").mapInArrow(deal, KEYS)
+            .groupBy("size", "bucket").applyInArrow(add_up, KEY_COUNTS))
 
 
 def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_bytes: int = 1 << 24, filter_bits: int = 27,
@@ -171,72 +235,50 @@ def frequent_phrases(docs: DataFrame, minimum: int, longest: int = 5, shard_byte
     """(lang, phrase, size, n) of all phrases of up to ``longest`` words that occur ``minimum`` times in a language.
 
     The phrase of no words stands for the number of all words. Shards have about ``shard_bytes`` of text, which bounds a
-    task's memory; the candidates are passed on in 2 to the power of ``filter_bits`` bits, which may let other
-    phrases through to the exact count but loses none.
+    task's memory. Tasks also hold the frequent words and 8 bytes for each frequent phrase of two, four, eight ... words,
+    and 2 to the power of ``filter_bits`` bits.
     """
     spark = docs.sparkSession
     ship_package(spark)
     source = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                          F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, -(-total // shard_bytes))
-    source = source.coalesce(tasks)
-    # A task's last shard may be small. A phrase can stay unreported ``missed`` times in each shard; half of the
-    # minimum is left for what shards report.
-    shards = tasks + total // shard_bytes
-    missed = minimum // 2 // shards
-    least = max(minimum - missed * shards, 1)
-    kind = np.min_scalar_type(least).str
-    buckets = min(max((total // BUCKET).bit_length(), 4), filter_bits - 6)
-
-    def among(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        bit = hashes >> np.uint64(64 - filter_bits)
-        return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-    def mine(known: Broadcast, first: int, last: int):
-        """Reports phrases of ``first`` to ``last`` words; shorter ones have to be candidates."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def keep(size: int, hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
-                return n > missed if size >= first else among(known.value, hashes)
-
-            for shard in _shards(batches, shard_bytes):
-                spelled = shard.spelled()
-                for name in list(shard.words):
-                    for size, _, n, hashes in mined(np.concatenate(shard.words.pop(name)), spelled, name, last, keep):
-                        if size >= first:
-                            yield _by_bucket(hashes, np.minimum(n - missed, least).astype(kind), buckets)
-
-        return run
-
-    candidates = np.zeros(1 << (filter_bits - 6), dtype=np.uint64)
-    for first, last in LEVELS:
-        if first <= longest:
-            known = spark.sparkContext.broadcast(candidates)
-            rows = source.mapInArrow(mine(known, first, min(last, longest)), MINED)
-            candidates = candidates | _candidates(rows, least, kind, filter_bits)
-    known = spark.sparkContext.broadcast(candidates)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    source = source.coalesce(max(spark.sparkContext.defaultParallelism, -(-total // shard_bytes)))
+    bits = max((total // BUCKET).bit_length(), 4)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shard_bytes):
-            spelled = shard.spelled()
-            for name in list(shard.words):
-                words = np.concatenate(shard.words.pop(name))
-                yield _counted(name, [""], 0, [np.count_nonzero(words)])
-                for size, start, n, _ in mined(words, spelled, name, longest,
-                                               lambda _, hashes, __: among(known.value, hashes)):
-                    for i in range(0, len(start), 1 << 16):
-                        rows = words[start[i:i + (1 << 16), None] + np.arange(size)].tolist()
-                        yield _counted(name, [b" ".join([spelled[w] for w in row]).decode() for row in rows], size,
-                                       n[i:i + (1 << 16)])
-
-    return (source.mapInArrow(count, COUNTED).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= minimum) | (F.col("size") == 0)))
-
-
-def _counted(lang: str, phrases: list[str], size: int, n) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
-                                       pa.array([size] * len(phrases), pa.int32()), pa.array(n, pa.int64())], COUNTED.names)
+            yield from shard.rows()
+
+    path = run_folder(spark, "numbered")
+    # The rows are large: with one to a page, fewer of them are held in memory.
+    source.mapInArrow(number, NUMBERED).write.option("parquet.page.row.count.limit", 1).parquet(path)
+    numbered = spark.read.schema(NUMBERED).parquet(path)
+    words = stored(_word_counts(numbered, minimum, bits), "words")
+    spelled = words.where("phrase != ''").select("lang", "phrase").toArrow()
+    frequent = Frequent(spelled["lang"].to_pylist(), spelled["phrase"].combine_chunks().cast(pa.binary()), filter_bits)
+    counted = words.select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(1).alias("size"), "n")
+
+    found, size = [], 1
+    while size < longest:
+        found.append(stored(_key_counts(numbered, frequent, size, longest, minimum, bits), "keys"))
+        size *= 2
+        if size < longest:
+            frequent.add(size, found[-1].where(F.col("size") == size).select("key").toArrow()["key"].to_numpy())
+    known = spark.sparkContext.broadcast(frequent)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys, n = (column.to_numpy() for column in batch.columns)
+            for size in np.unique(sizes).tolist():
+                numbers = known.value.spelled(size, keys[sizes == size])
+                parts = [known.value.words.take(pa.array(column)).cast(pa.string()) for column in numbers.T]
+                yield _batch(COUNTED, known.value.langs[numbers[:, 0]], pc.binary_join_element_wise(*parts, " "),
+                             np.full(len(numbers), size), n[sizes == size])
+
+    for keys in found:
+        counted = counted.unionByName(keys.mapInArrow(spell, COUNTED))
+    return counted
 
 
 def _without(phrase: str, first: bool) -> Column:

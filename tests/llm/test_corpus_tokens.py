@@ -89,6 +89,18 @@ def test_collocations_of_odd_texts(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_frequent_phrases_are_spelled_out_once_after_counting(spark):
+    texts = ["a b c d e f g h i j", "b c d e f g h i, a b", "a a a a a a a a a a a"] * 2  # made up for the test
+    docs = spark.createDataFrame([("x", t) for t in texts], "lang string, text string").repartition(4)
+    found = phrases.frequent_phrases(docs, 4, longest=9, shard_bytes=1, filter_bits=8)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()  # no shard's phrases are shuffled as text
+    parts = [p.split() for t in texts for p in t.split(",")]
+    want = Counter(" ".join(p[i:i + n]) for p in parts for n in range(1, 10) for i in range(len(p) - n + 1))
+    want = {(p, len(p.split()), n) for p, n in want.items() if n >= 4} | {("", 0, sum(map(len, parts)))}
+    got = [(r["phrase"], r["size"], r["n"]) for r in found.collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def plain_middle(number, text, seed=7):
     text = text or ""
     units = re.findall(r"[^\n]*\n|[^\n]+", text)
